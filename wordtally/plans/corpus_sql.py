@@ -158,3 +158,45 @@ SELECT count(*) AS n_words,
        CASE WHEN count(*) >= 2 THEN regr_slope(y, x) END AS slope,
        CASE WHEN count(*) >= 2 THEN regr_intercept(y, x) END AS intercept
 FROM r"""
+
+LINE_SCAN_SQL = CORPUS_SQL + """
+SELECT line AS value FROM lines"""
+
+SPACE_TOKENS_SQL = CORPUS_SQL + """
+SELECT unnest(string_split(line, ' ')) AS token FROM lines"""
+
+WHITESPACE_TOKENS_SQL = CORPUS_SQL + """
+SELECT word AS token FROM etok"""
+
+BLANK_TOKEN_FILTER_SQL = CORPUS_SQL + """
+SELECT token FROM (SELECT unnest(string_split(line, ' ')) AS token FROM lines)
+WHERE regexp_matches(token, '""" + NON_BLANK_SQL + """')"""
+
+FOLDED_TOKENS_SQL = CORPUS_SQL + """
+SELECT word AS token, """ + fold_sql("word") + """ AS word FROM etok"""
+
+TOKEN_PAIRS_SQL = CORPUS_SQL + """
+SELECT word, CAST(1 AS BIGINT) AS cnt FROM etok"""
+
+# The shared documents table: every row once, null text gives nothing.
+DOCUMENT_LINES_SQL = r"""
+WITH dl AS (
+  SELECT doc_id, unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line FROM documents WHERE text IS NOT NULL)
+"""
+
+CELL_LINES_SQL = r"""
+SELECT doc_id, CAST(generate_subscripts(regexp_split_to_array(text, '\r\n|\r|\n'), 1) AS BIGINT) AS line_no,
+       unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line
+FROM documents WHERE text IS NOT NULL"""
+
+DOCUMENTS_WORDCOUNT_FOLDED_SQL = DOCUMENT_LINES_SQL + """
+, f AS (
+  SELECT """ + fold_sql("token") + """ AS word, count(*) AS cnt
+  FROM (SELECT unnest(string_split(line, ' ')) AS token FROM dl)
+  WHERE regexp_matches(token, '""" + NON_BLANK_SQL + """') GROUP BY 1)
+SELECT row_number() OVER (ORDER BY cnt DESC, word) AS rank, word, cnt FROM f"""
+
+DOCUMENTS_WORDCOUNT_EXACT_SQL = r"""
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents WHERE text IS NOT NULL)
+GROUP BY word"""
