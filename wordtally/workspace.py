@@ -3,12 +3,15 @@
 Jobs that store results, stage a corpus or cut a long lineage write below the folder the
 session names in ``spark.checkpoint.dir``. That folder is shared by every executor, so a
 lost executor never takes written data with it. The library never picks a machine-local
-folder itself; a caller without that setting gets an error telling it what to set.
+folder for a cluster: without that setting, a ``local[...]`` session gets a fresh folder of
+its own (its disk is all its tasks share) and any other session gets an error telling it
+what to set.
 """
 
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the storage every task shares.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wordtally-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
