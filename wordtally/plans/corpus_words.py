@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from wordtally.functions import text as T
 from wordtally.operators import counts as C
 from wordtally.operators import tokenize as K
 from wordtally.sources.corpus import Corpus, attach
+from wordtally.workspace import materialize
 
 # --------------------------------------------------------------------------------------
 # shared building blocks
@@ -250,10 +253,11 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf * idf of folded words in each current file: path, word, tf, idf, tf_idf."""
     corpus = Corpus.from_tables(spark, tables_dir)
-    per_file = folded_file_counts(corpus)
+    # Per-file counts are written once: the number of files N and the three joins below
+    # all read them, and they are far smaller than the lines they come from.
+    per_file = materialize(folded_file_counts(corpus))
     totals = per_file.groupBy("file_id").agg(F.sum("cnt").alias("file_tokens"))
     df = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
-    # N: number of files with at least one folded word; one number, not a table.
     n_docs = totals.count()
     scored = (
         per_file.join(totals, "file_id")
@@ -356,11 +360,10 @@ def _zipf_sums(s: float, n: int) -> tuple[float, float]:
     whose error there is far below double precision.
     """
     m = min(n, 10_000)
-    h = g = 0.0
-    for k in range(1, m + 1):
-        t = k ** -s
-        h += t
-        g += t * math.log(k)
+    k = np.arange(1, m + 1, dtype=np.float64)
+    t = k ** -s
+    h = float(t.sum())
+    g = float((t * np.log(k)).sum())
     if n <= m:
         return h, g
 

@@ -41,15 +41,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a DataFrame to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write a DataFrame as a table in the shared checkpoint folder and read it back.
 
-    Used where a plan must be evaluated exactly once (positions taken after a sort), so
-    that later reads see the same rows and a lost executor does not recompute them
-    differently.
+    Used where a plan must be evaluated exactly once (positions taken after a sort) or
+    is read several times: later reads see the same rows, the lineage is cut, and a lost
+    executor costs a re-read of the table rather than a recomputation. One job writes it,
+    where ``DataFrame.checkpoint`` would compute its input twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = new_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def _normalized(path: str) -> str:
