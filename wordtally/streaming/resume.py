@@ -26,7 +26,7 @@ from wordtally.operators import tokenize as K
 from wordtally.sources.corpus import Corpus, lines_of
 from wordtally.workspace import new_folder
 
-FILES_PER_BATCH = 32
+FILES_PER_BATCH = 256
 
 
 @dataclass
@@ -65,7 +65,8 @@ class ResumableCount:
         batches = ordered.select(
             "file_id", F.floor((F.col("pos") - 1) / F.lit(self.files_per_batch)).cast("int").alias("batch")
         )
-        batches.write.parquet(path)
+        # Overwrite: a run stopped while writing the plan leaves no usable plan behind.
+        batches.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def committed(self) -> list[int]:
