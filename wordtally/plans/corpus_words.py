@@ -299,12 +299,21 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 # corpus size and frequency laws
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """Join single-row aggregates side by side on a constant key."""
-    out = frames[0].withColumn("_k", F.lit(1))
-    for f in frames[1:]:
-        out = out.join(f.withColumn("_k", F.lit(1)), "_k")
-    return out.drop("_k")
+def _one_row(columns: list[str], *frames: DataFrame) -> DataFrame:
+    """Side by side, the values of single-row aggregates, as one row.
+
+    Each aggregate becomes (metric, value) rows; a pivot over the metric names lays them
+    out as columns, so no join is needed to put them together.
+    """
+    stacked = None
+    for frame in frames:
+        pairs = frame.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("bigint").alias("value")) for c in frame.columns])
+            ).alias("m")
+        ).select("m.metric", "m.value")
+        stacked = pairs if stacked is None else stacked.unionByName(pairs)
+    return stacked.groupBy().pivot("metric", columns).agg(F.first("value")).select(*columns)
 
 
 def corpus_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,9 +329,8 @@ def corpus_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("exact_tokens"),
         F.count(F.lit(1)).alias("exact_words"),
     )
-    return _one_row(files, lines, folded, exact).select(
-        "files", "lines", "folded_tokens", "folded_words", "exact_tokens", "exact_words"
-    )
+    columns = ["files", "lines", "folded_tokens", "folded_words", "exact_tokens", "exact_words"]
+    return _one_row(columns, files, lines, folded, exact)
 
 
 def ranked_frequencies(corpus: Corpus) -> DataFrame:

@@ -50,18 +50,17 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def current_versions(files: DataFrame) -> DataFrame:
-    """One row per visible path: its newest version (latest staged_at, ties: larger file_id)."""
-    newest = F.max_by(
-        F.struct(*[c for c in CATALOGUE_COLUMNS if c != "path"]),
-        F.struct("staged_at", "file_id"),
-    )
-    return (
-        files.filter(~T.is_hidden_path("path"))
-        .groupBy("path")
-        .agg(newest.alias("v"))
-        .select("path", "v.*")
-        .select(*CATALOGUE_COLUMNS)
+    """Catalogue rows of the current version of each visible path (latest staged_at, ties:
+    larger file_id).
+
+    The winner per path is picked from (path, file_id, staged_at) alone; the catalogue is
+    then semi-joined to the winners, so a plan reads only the catalogue columns it uses.
+    """
+    visible = visible_versions(files)
+    winners = visible.groupBy("path").agg(
+        F.max_by("file_id", F.struct("staged_at", "file_id")).alias("file_id")
     )
+    return visible.join(winners.select("file_id"), "file_id", "left_semi").select(*CATALOGUE_COLUMNS)
 
 
 def visible_versions(files: DataFrame) -> DataFrame:
