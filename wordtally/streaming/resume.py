@@ -1,30 +1,33 @@
 """An exact word count that commits its input files in batches and resumes after a stop.
 
-The job keeps three things in its work folder:
-
-* ``plan``: every input file (current visible version) with the batch it belongs to,
-  written once by the first run; later runs reuse it, so batches never change;
-* ``partials/batch-<n>``: the word counts of batch n's files;
-* ``ledger/batch-<n>``: a marker naming batch n's files, written only after its partial
-  counts are complete.
-
-A run counts only the batches without a ledger marker, overwriting any partial output a
-stopped run left for them, and publishes ``totals`` only once every batch has a marker.
-However often it is stopped and restarted, each file is counted exactly once.
+The job keeps, in its work folder:
+
+* ``plan-<attempt>``: every input file (current visible version) with the batch it
+  belongs to, made by the first run and committed by the ``_plan`` marker; later runs
+  reuse it, so batches never change;
+* ``partials/batch-<n>-<attempt>``: the word counts of batch n's files;
+* ``ledger/batch-<n>``: a write-once marker naming the attempt whose partial counts are
+  complete, written only after they are;
+* ``totals-<attempt>``, committed by the ``_totals`` marker once every batch is in the
+  ledger.
+
+A run counts only the batches without a ledger marker; what a stopped run left for them
+is never read. However often it is stopped and restarted, each file is counted exactly
+once, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.operators import counts as C
 from wordtally.operators import tokenize as K
 from wordtally.sources.corpus import Corpus, lines_of
-from wordtally.workspace import new_folder
+from wordtally.workspace import new_folder, read_markers, write_marker
 
 FILES_PER_BATCH = 256
 
@@ -45,68 +48,70 @@ class ResumableCount:
         self.files_per_batch = files_per_batch
         self.spark = corpus.lines.sparkSession
 
-    def _read_or_none(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
     def plan(self) -> DataFrame:
         """file_id, batch of every input file; made by the first run and reused after."""
-        path = f"{self.work}/plan"
-        existing = self._read_or_none(path)
-        if existing is not None:
-            return existing
-        ordered = C.with_position(
-            self.corpus.current.select("file_id", "staged_at"),
-            [F.col("staged_at").asc(), F.col("file_id").asc()],
-            "pos",
-        )
-        batches = ordered.select(
-            "file_id", F.floor((F.col("pos") - 1) / F.lit(self.files_per_batch)).cast("int").alias("batch")
-        )
-        # Overwrite: a run stopped while writing the plan leaves no usable plan behind.
-        batches.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def committed(self) -> list[int]:
-        ledger = self._read_or_none(f"{self.work}/ledger/*")
-        if ledger is None:
-            return []
-        return sorted({r.batch for r in ledger.select("batch").distinct().collect()})
+        committed = read_markers(self.spark, f"{self.work}/_plan")
+        if not committed:
+            attempt = uuid.uuid4().hex[:12]
+            ordered = C.with_position(
+                self.corpus.current.select("file_id", "staged_at"),
+                [F.col("staged_at").asc(), F.col("file_id").asc()],
+                "pos",
+            )
+            batches = ordered.select(
+                "file_id", F.floor((F.col("pos") - 1) / F.lit(self.files_per_batch)).cast("int").alias("batch")
+            )
+            batches.write.parquet(f"{self.work}/plan-{attempt}")
+            write_marker(self.spark, f"{self.work}/_plan", attempt)
+            committed = read_markers(self.spark, f"{self.work}/_plan")
+        return self.spark.read.parquet(f"{self.work}/plan-{committed[0]}")
+
+    def committed(self) -> dict[int, str]:
+        """Committed batches, each with the attempt holding its partial counts."""
+        out: dict[int, str] = {}
+        for line in read_markers(self.spark, f"{self.work}/ledger/*"):
+            batch, attempt = line.split(" ")
+            out[int(batch)] = attempt
+        return out
+
+    def _partials(self, batch: int, attempt: str) -> str:
+        return f"{self.work}/partials/batch-{batch:09d}-{attempt}"
 
     def run(self, max_batches: int | None = None) -> ResumeState:
         """Count uncommitted batches (at most ``max_batches`` of them in this run)."""
         plan = self.plan()
         n_batches = plan.agg(F.max("batch")).first()[0]
         n_batches = 0 if n_batches is None else n_batches + 1
-        done = set(self.committed())
+        done = self.committed()
         todo = [b for b in range(n_batches) if b not in done]
         for batch in todo[: max_batches if max_batches is not None else len(todo)]:
+            attempt = uuid.uuid4().hex[:12]
             files = plan.filter(F.col("batch") == batch).select("file_id")
             counts = C.count_words(K.exact_tokens(lines_of(self.corpus.lines, files)))
-            counts.write.mode("overwrite").parquet(f"{self.work}/partials/batch-{batch:09d}")
-            files.withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(
-                f"{self.work}/ledger/batch-{batch:09d}"
-            )
-            done.add(batch)
+            counts.write.parquet(self._partials(batch, attempt))
+            write_marker(self.spark, f"{self.work}/ledger/batch-{batch:09d}", f"{batch} {attempt}")
+            done = self.committed()
         finished = len(done) == n_batches
-        if finished:
-            self._publish(n_batches)
+        if finished and not read_markers(self.spark, f"{self.work}/_totals"):
+            self._publish(done)
         return ResumeState(n_batches, sorted(done), finished)
 
-    def _publish(self, n_batches: int) -> None:
-        if n_batches == 0:
-            self.spark.createDataFrame([], "word string, cnt bigint").write.mode("overwrite").parquet(
-                f"{self.work}/totals"
-            )
-            return
-        partials = self.spark.read.parquet(f"{self.work}/partials/*")
-        C.sum_by_key(partials).write.mode("overwrite").parquet(f"{self.work}/totals")
+    def _publish(self, done: dict[int, str]) -> None:
+        attempt = uuid.uuid4().hex[:12]
+        if done:
+            partials = self.spark.read.parquet(*[self._partials(b, a) for b, a in sorted(done.items())])
+            totals = C.sum_by_key(partials)
+        else:
+            totals = self.spark.createDataFrame([], "word string, cnt bigint")
+        totals.write.parquet(f"{self.work}/totals-{attempt}")
+        write_marker(self.spark, f"{self.work}/_totals", attempt)
 
     def totals(self) -> DataFrame:
         """word, cnt once every batch is committed."""
-        return self.spark.read.parquet(f"{self.work}/totals")
+        attempt = read_markers(self.spark, f"{self.work}/_totals")
+        if not attempt:
+            raise RuntimeError("the count has not finished; run it again to resume")
+        return self.spark.read.parquet(f"{self.work}/totals-{attempt[0]}")
 
 
 def wordcount_resume(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -78,3 +80,51 @@ def check_output_clear_of_inputs(output: str, inputs: list[str]) -> None:
     for src in inputs:
         if is_same_or_inside(src, output):
             raise ValueError(f"output {output!r} is or contains the input {src!r}")
+
+
+# --------------------------------------------------------------------------------------
+# versioned folders: replace a result without deleting anything
+
+
+def new_version(folder: str) -> str:
+    """A fresh version folder below ``folder``; names sort in the order they were made."""
+    stamp = f"{time.time_ns() // 1000:020d}"
+    return f"{folder.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_version(spark: SparkSession, folder: str, version: str) -> None:
+    """Record ``version`` (written completely) as the newest result of ``folder``.
+
+    Each commit is a marker of its own under ``folder/_versions``; nothing is rewritten or
+    removed, so a run that fails before committing leaves the previous result live.
+    """
+    name = version.rstrip("/").rsplit("/", 1)[-1]
+    spark.createDataFrame([(name,)], "value string").coalesce(1).write.text(
+        f"{folder.rstrip('/')}/_versions/{name}"
+    )
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest committed version folder of ``folder``, or None if it has none."""
+    try:
+        names = [r.value for r in spark.read.text(f"{folder.rstrip('/')}/_versions/*").collect()]
+    except AnalysisException:
+        return None
+    return f"{folder.rstrip('/')}/{max(names)}" if names else None
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a one-line marker at ``path`` unless one is there; True if this call wrote it."""
+    try:
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def read_markers(spark: SparkSession, pattern: str) -> list[str]:
+    """The lines of all markers matching ``pattern`` (none if there are none)."""
+    try:
+        return [r.value for r in spark.read.text(pattern).collect()]
+    except AnalysisException:
+        return []
