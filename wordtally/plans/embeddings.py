@@ -1,53 +1,113 @@
 """Word vectors learned from the neighbours of each folded word in the corpus lines.
 
-Spark's Word2Vec (skip-gram) is trained on the folded tokens of every line of the current
-corpus, one line per sentence. Training runs in the executors' JVMs on per-partition
-batches whose updates are averaged; only words seen at least ``min_count`` times get a
-vector, which is what "frequent words" means here.
+Random indexing with positive pointwise mutual information (PPMI) weights:
+
+1. Neighbour pairs: every folded word with each word up to ``WINDOW`` places before or
+   after it on the same line (a sliding window, never all pairs of a line).
+2. Pair counts c(a, b), word marginals c(a), and PPMI(a, b) = max(0, ln(c(a, b) * T /
+   (c(a) * c(b)))) with T the number of pair occurrences.
+3. Every word b has a fixed sparse random signature: ``NONZEROS`` of ``DIMENSIONS``
+   coordinates set to +1 or -1, chosen by hashing b. The vector of a is the
+   PPMI-weighted sum of its neighbours' signatures, scaled to unit length.
+
+Random projections of this kind keep the geometry of the PPMI matrix (Johnson-
+Lindenstrauss), so words used in similar contexts get similar vectors. Every step is an
+explode, a join or a sum in Spark; no vocabulary or model passes through the driver, and a
+word's vector is known as soon as its co-occurrence counts are.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions import text as T
+from wordtally.operators import counts as C
 from wordtally.sources.corpus import Corpus
+from wordtally.workspace import materialize
 
-VECTOR_SIZE = 50
+DIMENSIONS = 64
+NONZEROS = 4
+WINDOW = 2
 MIN_COUNT = 5
-WINDOW = 5
-SEED = 7
 
 
-def line_words(corpus: Corpus) -> DataFrame:
-    """words: the folded words of each corpus line, in order."""
-    lines = corpus.text_lines()
-    pieces = F.filter(T.space_split("line"), lambda t: T.is_non_blank(t))
+def line_words(lines: DataFrame, column: str = "line") -> DataFrame:
+    """words: the folded words of each line, in order."""
+    pieces = F.filter(T.space_split(column), lambda t: T.is_non_blank(t))
     return lines.select(F.transform(pieces, lambda t: F.lower(t)).alias("words")).filter(F.size("words") > 0)
 
 
-def word_embeddings(
-    spark: SparkSession, tables_dir: str, vector_size: int = VECTOR_SIZE, min_count: int = MIN_COUNT
-) -> DataFrame:
-    """word, cnt, vector (array of doubles) for every folded word seen at least min_count
-    times."""
-    corpus = Corpus.from_tables(spark, tables_dir)
-    sentences = line_words(corpus)
-    model = Word2Vec(
-        vectorSize=vector_size,
-        minCount=min_count,
-        windowSize=WINDOW,
-        inputCol="words",
-        maxIter=1,
-        seed=SEED,
-        numPartitions=max(1, spark.sparkContext.defaultParallelism),
-    ).fit(sentences)
-    vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-    counts = sentences.select(F.explode("words").alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("cnt")
+def neighbour_pairs(sentences: DataFrame, window: int = WINDOW) -> DataFrame:
+    """a, b for every word a and each word b within ``window`` places of it on its line."""
+    n = F.size("words")
+    pairs = None
+    for d in range(1, window + 1):
+        length = F.greatest(n - d, F.lit(0))
+        zipped = sentences.select(
+            F.slice("words", F.lit(1), length).alias("a"), F.slice("words", F.lit(1 + d), length).alias("b")
+        ).select(F.explode(F.arrays_zip("a", "b")).alias("p"))
+        both = zipped.select(F.col("p.a").alias("a"), F.col("p.b").alias("b")).unionByName(
+            zipped.select(F.col("p.b").alias("a"), F.col("p.a").alias("b"))
+        )
+        pairs = both if pairs is None else pairs.unionByName(both)
+    return pairs
+
+
+def signature(word: str = "b", dimensions: int = DIMENSIONS, nonzeros: int = NONZEROS) -> F.Column:
+    """The fixed sparse random signature of a word: array of (dim, sign) structs."""
+    return F.array(
+        *[
+            F.struct(
+                F.pmod(F.xxhash64(F.col(word), F.lit(j)), F.lit(dimensions)).cast("int").alias("dim"),
+                F.when(F.pmod(F.xxhash64(F.col(word), F.lit(j), F.lit("sign")), F.lit(2)) == 0, 1.0)
+                .otherwise(-1.0)
+                .alias("sign"),
+            )
+            for j in range(nonzeros)
+        ]
+    )
+
+
+def embed(sentences: DataFrame, min_count: int = MIN_COUNT, dimensions: int = DIMENSIONS) -> DataFrame:
+    """word, cnt, vector for every word of the sentences seen at least ``min_count``
+    times (a zero vector when no neighbour has positive PMI)."""
+    counts = C.count_words(sentences.select(F.explode("words").alias("word")))
+    frequent = counts.filter(F.col("cnt") >= min_count)
+    all_pairs = materialize(C.count_words(neighbour_pairs(sentences), ["a", "b"], "c"), "pair-counts")
+    pair_counts = all_pairs.join(frequent.select(F.col("word").alias("a")), "a", "left_semi")
+    # Both directions of every pair are counted, so row and column marginals coincide.
+    marginal = all_pairs.groupBy("a").agg(F.sum("c").alias("m"))
+    total = marginal.agg(F.sum("m")).first()[0] or 0
+    weights = (
+        pair_counts.join(marginal.withColumnRenamed("m", "ma"), "a")
+        .join(marginal.select(F.col("a").alias("b"), F.col("m").alias("mb")), "b")
+        .select("a", "b", F.log(F.col("c") * F.lit(float(total)) / (F.col("ma") * F.col("mb"))).alias("pmi"))
+        .filter(F.col("pmi") > 0)
+    )
+    spread = weights.select("a", "pmi", F.explode(signature("b", dimensions)).alias("s")).select(
+        "a", F.col("s.dim").alias("dim"), (F.col("pmi") * F.col("s.sign")).alias("v")
     )
-    return vectors.join(counts, "word").select("word", "cnt", "vector")
+    coords = spread.groupBy("a", "dim").agg(F.sum("v").alias("v"))
+    vectors = coords.groupBy("a").agg(F.map_from_entries(F.collect_list(F.struct("dim", "v"))).alias("m")).select(
+        F.col("a").alias("word"),
+        F.transform(F.sequence(F.lit(0), F.lit(dimensions - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))).alias(
+            "raw"
+        ),
+    )
+    norm = F.sqrt(F.aggregate(F.transform("raw", lambda x: x * x), F.lit(0.0), lambda acc, x: acc + x))
+    unit = vectors.select("word", F.when(norm > 0, F.transform("raw", lambda x: x / norm)).otherwise(F.col("raw")).alias("vector"))
+    zeros = F.array_repeat(F.lit(0.0), dimensions)
+    return frequent.join(unit, "word", "left").select("word", "cnt", F.coalesce("vector", zeros).alias("vector"))
+
+
+def word_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """word, cnt, vector (array of doubles, unit length) for every folded word seen at
+    least MIN_COUNT times in the current corpus."""
+    corpus = Corpus.from_tables(spark, tables_dir)
+    return embed(line_words(corpus.text_lines()))
+
 
+def cosine(a: F.Column, b: F.Column) -> F.Column:
+    """Cosine similarity of two unit vectors (their dot product)."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
