@@ -94,3 +94,28 @@ def test_invalid_utf8_becomes_replacement_character(spark, scratch):
         fh.write(b"e\xff e\xfe")
     words = {r.word for r in jobs.wordcount_exact(sinks.text_scan(spark, path)).collect()}
     assert words == {"e�"}
+
+
+def test_folder_scan_reads_visible_files_and_compressed_ones(spark, scratch):
+    import gzip
+
+    with open(os.path.join(scratch, "a.txt"), "w") as fh:
+        fh.write("a1\na2\n")
+    with gzip.open(os.path.join(scratch, "z.gz"), "wt") as fh:
+        fh.write("z1\n")
+    for hidden in ("_h", ".h"):
+        with open(os.path.join(scratch, hidden), "w") as fh:
+            fh.write("h\n")
+    os.makedirs(os.path.join(scratch, "sub"))
+    with open(os.path.join(scratch, "sub", "n.txt"), "w") as fh:
+        fh.write("n\n")
+    assert sorted(r.value for r in sinks.text_scan(spark, scratch).collect()) == ["a1", "a2", "z1"]
+
+
+def test_tail_by_key(spark):
+    from wordtally.operators import counts as C
+
+    df = spark.createDataFrame([(f"w{i:02d}", i) for i in range(25)], "word string, cnt bigint")
+    assert [r.word for r in C.tail_by_key(df).orderBy("pos").collect()] == [f"w{i:02d}" for i in range(5, 25)]
+    few = spark.createDataFrame([("b", 1), ("a", 2)], "word string, cnt bigint")
+    assert [(r.pos, r.word) for r in C.tail_by_key(few).orderBy("pos").collect()] == [(1, "a"), (2, "b")]
