@@ -42,3 +42,14 @@ def test_matches_sql(spark, name, sql, which, tables_small, tables_odd):
     tables = tables_small if which == "small" else tables_odd
     con = duckdb_over(tables)
     assert_same_rows(getattr(Q, name)(spark, tables), con, sql)
+
+
+def test_deduplicated_line_table_gives_the_same_counts(spark, tables_odd):
+    from wordtally.plans import storage
+    from wordtally.sources.corpus import Corpus
+
+    corpus = Corpus.from_tables(spark, tables_odd)
+    clean = corpus.with_unique_lines(storage.line_dedup(spark, tables_odd))
+    assert "REPARTITION_BY_COL" not in clean.current_lines._jdf.queryExecution().executedPlan().toString()
+    for count in (Q.folded_counts, Q.exact_counts, Q.folded_file_counts):
+        assert sorted(count(clean).collect()) == sorted(count(corpus).collect())

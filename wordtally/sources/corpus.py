@@ -82,31 +82,39 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_of(lines: DataFrame, versions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def lines_of(
+    lines: DataFrame, versions: DataFrame, carry: tuple[str, ...] = (), unique: bool = False
+) -> DataFrame:
     """Unique lines of the given file versions: file_id, line_no, value, then ``carry``.
 
     ``carry`` names catalogue columns (or columns derived on the catalogue side) that a
     plan needs per line, such as a language or a folder. They are joined before the copies
     are removed: the catalogue side is far smaller than the lines, so a broadcast join adds
-    them without moving the lines.
+    them without moving the lines. With ``unique`` (a line table already written without
+    copies, as ``line_dedup`` does) the shuffle that removes copies is skipped.
     """
     if carry:
         kept = lines.join(versions.select("file_id", *carry), "file_id")
     else:
         kept = lines.join(versions.select("file_id"), "file_id", "left_semi")
-    return (
-        kept.select("file_id", "line_no", "value", *carry)
-        .repartition("file_id", "line_no")
-        .distinct()
-    )
+    kept = kept.select("file_id", "line_no", "value", *carry)
+    if unique:
+        return kept
+    return kept.repartition("file_id", "line_no").distinct()
 
 
 @dataclass
 class Corpus:
-    """A corpus folder as its catalogue and line tables."""
+    """A corpus folder as its catalogue and line tables.
+
+    ``lines_unique`` declares that the line table holds no copies (for instance the output
+    of ``line_dedup``), which lets every job skip the shuffle that removes them: at large
+    sizes that shuffle of the whole text is the costliest step of a count.
+    """
 
     files: DataFrame
     lines: DataFrame
+    lines_unique: bool = False
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Corpus":
@@ -114,6 +122,10 @@ class Corpus:
         lines = spread(read_table(spark, tables_dir, "text_lines"))
         return cls(files=files, lines=lines)
 
+    def with_unique_lines(self, lines: DataFrame) -> "Corpus":
+        """The same corpus over a line table already written without copies."""
+        return Corpus(files=self.files, lines=lines, lines_unique=True)
+
     # -- catalogue views ---------------------------------------------------------------
 
     @cached_property
@@ -131,17 +143,17 @@ class Corpus:
     @cached_property
     def current_lines(self) -> DataFrame:
         """Unique stored rows of current visible files: file_id, line_no, value."""
-        return lines_of(self.lines, self.current)
+        return lines_of(self.lines, self.current, unique=self.lines_unique)
 
     @cached_property
     def arrival_lines(self) -> DataFrame:
         """Unique stored rows of every visible version: file_id, line_no, value."""
-        return lines_of(self.lines, self.visible)
+        return lines_of(self.lines, self.visible, unique=self.lines_unique)
 
     def rows(self, versions: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
         """Unique stored rows of some versions (default: current), with catalogue columns."""
         versions = self.current if versions is None else versions
-        return lines_of(self.lines, versions, tuple(carry))
+        return lines_of(self.lines, versions, tuple(carry), unique=self.lines_unique)
 
     def text_lines(self, rows: DataFrame | None = None) -> DataFrame:
         """Split stored values into lines (one final CR dropped; CRLF, CR, LF break).

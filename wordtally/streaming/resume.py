@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wordtally.operators import counts as C
 from wordtally.operators import tokenize as K
-from wordtally.sources.corpus import Corpus, lines_of
+from wordtally.sources.corpus import Corpus
 from wordtally.workspace import new_folder, read_markers, write_marker
 
 FILES_PER_BATCH = 256
@@ -87,7 +87,7 @@ class ResumableCount:
         for batch in todo[: max_batches if max_batches is not None else len(todo)]:
             attempt = uuid.uuid4().hex[:12]
             files = plan.filter(F.col("batch") == batch).select("file_id")
-            counts = C.count_words(K.exact_tokens(lines_of(self.corpus.lines, files)))
+            counts = C.count_words(K.exact_tokens(self.corpus.rows(files)))
             counts.write.parquet(self._partials(batch, attempt))
             write_marker(self.spark, f"{self.work}/ledger/batch-{batch:09d}", f"{batch} {attempt}")
             done = self.committed()
