@@ -47,3 +47,11 @@ def test_topic_mixtures_are_distributions(spark, tables_tiny):
     for r in rows:
         assert len(r.topics) == 3 and math.isclose(sum(r.topics), 1.0, rel_tol=1e-6)
         assert all(p >= 0 for p in r.topics)
+
+
+def test_label_audit_lists_exactly_the_disagreements(spark, tables_small):
+    corpus_preds = L.predict_languages(Corpus.from_tables(spark, tables_small)).collect()
+    want = {(r.file_id, r.label, r.pred) for r in corpus_preds if r.label and r.label != r.pred}
+    got = {(r.file_id, r.label, r.pred) for r in L.label_audit(spark, tables_small).collect()}
+    assert got == want
+    assert len(got) <= 0.05 * sum(1 for r in corpus_preds if r.label)
