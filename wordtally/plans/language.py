@@ -25,7 +25,7 @@ from wordtally.workspace import materialize
 LANGUAGES = ("en", "es")
 # Additive smoothing of the per-class word probabilities.
 SMOOTHING = 1.0
-# Files with fewer folded words than this are not judged.
+# Files with fewer folded words than this get no prediction.
 MIN_WORDS = 20
 
 
