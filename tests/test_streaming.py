@@ -61,3 +61,34 @@ def test_streamed_report_matches_batch_report(spark, tables_tiny, scratch):
         (r.position, r.report) for r in Q.folded_wordcount_report(spark, tables_tiny).collect() if r.position <= 20
     )
     assert got == want
+
+
+def test_windowed_stream_sets_late_files_aside(spark, scratch):
+    import datetime as dt
+
+    from wordtally.streaming.windows import StreamedWindows
+
+    schema = "file_id bigint, path string, written_at timestamp, staged_at timestamp, line_no bigint, value string"
+    def t(h, m=0):
+        return dt.datetime(2026, 10, 1, h, m)
+
+    # Made-up arrivals: two batches of small files.
+    first = spark.createDataFrame(
+        [(1, "/c/a.txt", t(10, 30), t(10, 31), 1, "Sol sol"), (2, "/c/b.txt", t(14), t(14, 1), 1, "luna"),
+         (5, "/c/_h.txt", t(9), t(14, 2), 1, "hidden")],
+        schema,
+    )
+    second = spark.createDataFrame(
+        [(3, "/c/c.txt", t(11, 15), t(15), 1, "mar"), (4, "/c/d.txt", t(12, 30), t(15), 1, "sol"),
+         (4, "/c/d.txt", t(12, 30), t(15), 1, "sol"), (6, "/c/e.txt", None, t(15), 1, "none")],
+        schema,
+    )
+    windows = StreamedWindows(f"{scratch}/store")
+    windows.apply_batch(first, 0)
+    windows.apply_batch(second, 1)
+    windows.apply_batch(second, 1)
+    late = {(r.file_id, r.behind_seconds) for r in windows.late(spark).collect()}
+    # Watermark after the first batch: 14:00 - 2 h = 12:00; c.txt's window ended at 12:00.
+    assert late == {(3, 0)}
+    counts = {(r.window_start.hour, r.word, r.cnt) for r in windows.counts(spark).collect()}
+    assert counts == {(10, "sol", 2), (14, "luna", 1), (12, "sol", 1)}
