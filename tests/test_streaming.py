@@ -69,6 +69,7 @@ def test_windowed_stream_sets_late_files_aside(spark, scratch):
     from wordtally.streaming.windows import StreamedWindows
 
     schema = "file_id bigint, path string, written_at timestamp, staged_at timestamp, line_no bigint, value string"
+
     def t(h, m=0):
         return dt.datetime(2026, 10, 1, h, m)
 
