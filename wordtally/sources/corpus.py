@@ -43,10 +43,13 @@ def spread(df: DataFrame) -> DataFrame:
     scan already has at least as many splits as cores this returns ``df`` unchanged, so
     large inputs are never shuffled for it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def current_versions(files: DataFrame) -> DataFrame:
