@@ -38,8 +38,8 @@ def line_words(lines: DataFrame, column: str = "line") -> DataFrame:
     return lines.select(F.transform(pieces, lambda t: F.lower(t)).alias("words")).filter(F.size("words") > 0)
 
 
-def neighbour_pairs(sentences: DataFrame, window: int = WINDOW) -> DataFrame:
-    """a, b for every word a and each word b within ``window`` places of it on its line."""
+def forward_pairs(sentences: DataFrame, window: int = WINDOW) -> DataFrame:
+    """a, b for every word a and each word b up to ``window`` places after it on its line."""
     n = F.size("words")
     pairs = None
     for d in range(1, window + 1):
@@ -47,13 +47,22 @@ def neighbour_pairs(sentences: DataFrame, window: int = WINDOW) -> DataFrame:
         zipped = sentences.select(
             F.slice("words", F.lit(1), length).alias("a"), F.slice("words", F.lit(1 + d), length).alias("b")
         ).select(F.explode(F.arrays_zip("a", "b")).alias("p"))
-        both = zipped.select(F.col("p.a").alias("a"), F.col("p.b").alias("b")).unionByName(
-            zipped.select(F.col("p.b").alias("a"), F.col("p.a").alias("b"))
-        )
-        pairs = both if pairs is None else pairs.unionByName(both)
+        step = zipped.select(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+        pairs = step if pairs is None else pairs.unionByName(step)
     return pairs
 
 
+def neighbour_counts(sentences: DataFrame, window: int = WINDOW) -> DataFrame:
+    """a, b, c: how often b stands within ``window`` places of a, either side.
+
+    Pairs are counted in one direction and the mirrored counts added after aggregation,
+    which halves the rows exploded and shuffled.
+    """
+    forward = C.count_words(forward_pairs(sentences, window), ["a", "b"], "c")
+    mirrored = forward.select(F.col("b").alias("a"), F.col("a").alias("b"), "c")
+    return C.sum_by_key(forward.unionByName(mirrored), ["a", "b"], "c")
+
+
 def signature(word: str = "b", dimensions: int = DIMENSIONS, nonzeros: int = NONZEROS) -> F.Column:
     """The fixed sparse random signature of a word: array of (dim, sign) structs."""
     return F.array(
@@ -74,7 +83,7 @@ def embed(sentences: DataFrame, min_count: int = MIN_COUNT, dimensions: int = DI
     times (a zero vector when no neighbour has positive PMI)."""
     counts = C.count_words(sentences.select(F.explode("words").alias("word")))
     frequent = counts.filter(F.col("cnt") >= min_count)
-    all_pairs = materialize(C.count_words(neighbour_pairs(sentences), ["a", "b"], "c"), "pair-counts")
+    all_pairs = materialize(neighbour_counts(sentences), "pair-counts")
     pair_counts = all_pairs.join(frequent.select(F.col("word").alias("a")), "a", "left_semi")
     # Both directions of every pair are counted, so row and column marginals coincide.
     marginal = all_pairs.groupBy("a").agg(F.sum("c").alias("m"))
