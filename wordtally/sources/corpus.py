@@ -14,8 +14,9 @@ Plans built here are meant to scale: the catalogue is reduced with partial aggre
 the line table is joined to it (Spark broadcasts the catalogue side only when its
 measured size is under ``spark.sql.autoBroadcastJoinThreshold``; otherwise a sort-merge
 join with adaptive skew splitting handles a file holding a large share of all lines), and
-copies are removed by hash-partitioning on the line key, which spreads even the largest
-file over all tasks.
+copies are removed by a two-phase distinct: every task drops the copies it holds before
+the shuffle, so even a line re-delivered a vast number of times costs one row per task,
+and the shuffle spreads the remaining rows by their content, the largest file included.
 """
 
 from __future__ import annotations
@@ -74,13 +75,12 @@ def visible_versions(files: DataFrame) -> DataFrame:
 def unique_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_id, line_no); re-delivered copies are dropped.
 
-    Copies are equal rows, so after hash-partitioning on the line key a keyed hash
-    ``distinct`` removes them without sorting and without hashing the text for the
-    shuffle.
+    Copies are equal rows, so a hash ``distinct`` removes them: partially in every task
+    before the shuffle (a hot group of copies shrinks to one row per task), then finally
+    after it, without sorting.
     """
     return (
         lines.select("file_id", "line_no", "value")
-        .repartition("file_id", "line_no")
         .distinct()
     )
 
@@ -103,7 +103,7 @@ def lines_of(
     kept = kept.select("file_id", "line_no", "value", *carry)
     if unique:
         return kept
-    return kept.repartition("file_id", "line_no").distinct()
+    return kept.distinct()
 
 
 @dataclass

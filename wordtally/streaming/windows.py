@@ -70,7 +70,6 @@ class StreamedWindows:
         rows = (
             batch.filter(~T.is_hidden_path("path"))
             .join(seen_files, "file_id", "left_anti")
-            .repartition("file_id", "line_no")
             .distinct()
             .persist()
         )
