@@ -60,3 +60,24 @@ def in_bitmap(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def text_or_empty(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` less the rows whose key is in ``dropped``; rows without a key stay.
+
+    Only rows that a bitmap of the dropped keys points to are joined; the bulk of the texts
+    is never shuffled.
+    """
+    bits = bitmap(dropped, key)
+
+    def side(pointed_to: bool):
+        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.column(key)
+                hit = in_bitmap(bits, keys.fill_null(0).to_numpy()) & keys.is_valid().to_numpy(zero_copy_only=False)
+                yield batch.filter(pa.array(hit == pointed_to))
+
+        return select
+
+    doubtful = docs.mapInArrow(side(True), docs.schema).join(dropped.select(key), key, "left_anti").select(*docs.columns)
+    return docs.mapInArrow(side(False), docs.schema).unionAll(doubtful)
