@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from wordtally.plans import corpus_words as Q
 from wordtally.sources.corpus import Corpus
 from wordtally.streaming.resume import ResumableCount
 from wordtally.streaming.totals import StreamedTotals
+from wordtally.workspace import read_markers, write_marker
 
 
 def _exact(spark, tables):
@@ -93,3 +95,22 @@ def test_windowed_stream_sets_late_files_aside(spark, scratch):
     assert late == {(3, 0)}
     counts = {(r.window_start.hour, r.word, r.cnt) for r in windows.counts(spark).collect()}
     assert counts == {(10, "sol", 2), (14, "luna", 1), (12, "sol", 1)}
+
+
+def test_lines_of_a_file_split_over_batches_all_count(spark, scratch):
+    staged = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    schema = "file_id long, path string, staged_at timestamp, line_no long, value string"
+    first = spark.createDataFrame([(1, "/corpus/a.txt", staged, 1, "x x")], schema)
+    rest = spark.createDataFrame([(1, "/corpus/a.txt", staged, 1, "x x"), (1, "/corpus/a.txt", staged, 2, "y")], schema)
+    totals = StreamedTotals(os.path.join(scratch, "split"), "exact")
+    totals.apply_batch(first, 0)
+    totals.apply_batch(rest, 1)
+    assert {(r.word, r.cnt) for r in totals.totals(spark).collect()} == {("x", 2), ("y", 1)}
+
+
+def test_a_half_written_marker_does_not_block_a_restart(spark, scratch):
+    path = os.path.join(scratch, "marker")
+    os.makedirs(os.path.join(path, "_temporary", "0"))
+    assert write_marker(spark, path, "1 a")
+    assert not write_marker(spark, path, "1 b")
+    assert read_markers(spark, path) == ["1 a"]

@@ -62,14 +62,14 @@ class StreamedWindows:
         seen_max = commits[before[-1]][1] if before else None
         attempt = uuid.uuid4().hex[:12]
 
-        seen_files = (
-            spark.read.schema("file_id bigint").parquet(*[self._dir("seen", b, commits[b][0]) for b in before])
+        seen_lines = (
+            spark.read.schema("file_id bigint, line_no bigint").parquet(*[self._dir("seen", b, commits[b][0]) for b in before])
             if before
-            else spark.createDataFrame([], "file_id bigint")
+            else spark.createDataFrame([], "file_id bigint, line_no bigint")
         )
         rows = (
             batch.filter(~T.is_hidden_path("path"))
-            .join(seen_files, "file_id", "left_anti")
+            .join(seen_lines, ["file_id", "line_no"], "left_anti")
             .distinct()
             .persist()
         )
@@ -96,7 +96,7 @@ class StreamedWindows:
         C.count_words(words, ["window_start", "window_end", "word"]).write.parquet(
             self._dir("counts", batch_id, attempt)
         )
-        files.select("file_id").write.parquet(self._dir("seen", batch_id, attempt))
+        rows.select("file_id", "line_no").distinct().write.parquet(self._dir("seen", batch_id, attempt))
 
         batch_max = files.agg(F.max(F.unix_micros("written_at"))).first()[0]
         known = [m for m in (seen_max, batch_max) if m is not None]
@@ -118,9 +118,11 @@ class StreamedWindows:
 
     def late(self, spark: SparkSession) -> DataFrame:
         """file_id, path, written_at, staged_at, behind_seconds of every late file."""
-        return self._union(
+        late = self._union(
             spark, "late", "file_id bigint, path string, written_at timestamp, staged_at timestamp, behind_seconds bigint"
         )
+        # a file whose lines came in several batches is late once, by its first late lines
+        return late.groupBy("file_id", "path", "written_at", "staged_at").agg(F.min("behind_seconds").alias("behind_seconds"))
 
     def start(self, arriving: DataFrame, checkpoint: str) -> StreamingQuery:
         """Fold a streaming DataFrame of arriving lines in until it is caught up."""

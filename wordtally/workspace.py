@@ -114,12 +114,17 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> bool:
-    """Write a one-line marker at ``path`` unless one is there; True if this call wrote it."""
-    try:
-        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
-        return True
-    except AnalysisException:
+    """Write a one-line marker at ``path`` unless one is there; True if this call wrote it.
+
+    Only a marker that can be read counts. What a stopped write left behind holds no line, so
+    a restart writes the marker beside it.
+    """
+    if read_markers(spark, path):
         return False
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(path)
+    if text not in read_markers(spark, path):
+        raise RuntimeError(f"the marker at {path} cannot be read back")
+    return True
 
 
 def read_markers(spark: SparkSession, pattern: str) -> list[str]:
