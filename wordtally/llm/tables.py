@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 #: Bits of a bitmap: 1 MB, whatever the size of the data.
 BITMAP_BITS = 1 << 23
-_BUCKET_BITS = 8 * 4096
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,22 +29,23 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
     for batch in batches:
         for a, b in chunks(batch.column(column)):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
-def bitmap(keys: DataFrame, key: str) -> np.ndarray:
-    """Bits at the keys (numbers) modulo ``BITMAP_BITS``.
+def bitmap(keys: DataFrame, key: str, size: int = BITMAP_BITS) -> np.ndarray:
+    """Bits at the keys (numbers) modulo ``size``, a power of two.
 
     A bit is set for each key; others may share it, so a scan thinned with the bitmap keeps
     every wanted row and a few more, which the exact join that follows drops.
     """
-    place = F.pmod(F.col(key), F.lit(BITMAP_BITS)) + 1
+    place = F.pmod(F.col(key), F.lit(size)) + 1
     parts = (
         keys.where(F.col(key).isNotNull())
         .groupBy(F.bitmap_bucket_number(place).alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-        .collect()  # at most BITMAP_BITS / 32768 rows of 4 KB
+        .collect()  # at most size / 32768 rows of 4 KB
     )
-    out = np.zeros(BITMAP_BITS // 8, np.uint8)
+    out = np.zeros(size // 8, np.uint8)
     for part in parts:
         at = (part.bucket - 1) * 4096
         out[at : at + 4096] = np.frombuffer(part.bits, np.uint8)
@@ -54,7 +54,7 @@ def bitmap(keys: DataFrame, key: str) -> np.ndarray:
 
 def in_bitmap(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key's bit is set."""
-    place = keys.astype(np.uint64) & np.uint64(BITMAP_BITS - 1)
+    place = keys.astype(np.uint64) & np.uint64(8 * len(bits) - 1)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 

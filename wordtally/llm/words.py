@@ -18,7 +18,7 @@ import pyarrow.compute
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 #: Bytes of text handled at once; the arrays made on the way take about 40 times as much.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def _powers(base: int, count: int) -> np.ndarray:
