@@ -19,10 +19,11 @@ from wordtally.workspace import materialize
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language (no text, or no letter in it); label those without a label."""
     languages = language_id.learn(docs.where(~language_id.held_out()))
-    named = docs.toDF(*(f"of_{c}" for c in docs.columns)).withColumn("text", F.col("of_text"))
-    found = language_id.predict(named, languages, [f"of_{c}" for c in docs.columns])
+    # other names, so that the prediction's columns can't clash; the text keeps its own and is sent once
+    names = ["text" if c == "text" else f"of_{c}" for c in docs.columns]
+    found = language_id.predict(docs.toDF(*names), languages, names)
     found = found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("of_lang", F.coalesce("of_lang", "lang_pred"))
-    return found.select(*(F.col(f"of_{c}").alias(c) for c in docs.columns))
+    return found.select(*(F.col(name).alias(c) for name, c in zip(names, docs.columns, strict=True)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -47,10 +47,10 @@ def _signs() -> np.ndarray:
 
 def _distinct(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and for each value its place among them; without a sort if few are possible."""
-    if bound > 1 << 22:
+    if bound > 1 << 21:
         return np.unique(values, return_inverse=True)
     found = np.flatnonzero(np.bincount(values, minlength=1))
-    place = np.zeros(bound + 1, np.int64)
+    place = np.zeros(bound + 1, np.int32)
     place[found] = np.arange(len(found))
     return found, place[values]
 
@@ -82,7 +82,7 @@ def profiles(column: pa.Array) -> np.ndarray:
     vectors = (signs[0, first] * signs[1, second] * signs[2, third]).astype(np.float32)
     out = np.zeros((rows, DIMENSIONS), np.float32)
     row = row[real]
-    step = max(1, 8_000_000 // max(1, len(grams)))
+    step = max(1, 2_000_000 // max(1, len(grams)))
     for a in range(0, rows, step):
         part = slice(*np.searchsorted(row, [a, a + step]))
         n = min(step, rows - a)
