@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.llm.encoder import opened
-from wordtally.llm.tables import documents
+from wordtally.llm.tables import documents, release_memory
 from wordtally.llm.token_counts import tokenizer_path
 from wordtally.workspace import materialize
 
@@ -106,6 +106,7 @@ def _cut(path: str, size: int, end_id: int):
                     [batch.column("doc_id").take(pa.array(row + of)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64())],
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
+        release_memory()
 
     return cut
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,14 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "documents")
 
 
+def release_memory() -> None:
+    """Give memory that a task no longer needs back to the system; Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows of Arrow batches in parts of a few MB of text (or one long text)."""
     from wordtally.llm.words import chunks
@@ -29,7 +38,7 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
     for batch in batches:
         for a, b in chunks(batch.column(column)):
             yield batch.slice(a, b - a)
-    pa.default_memory_pool().release_unused()  # workers outlive their tasks
+    release_memory()
 
 
 def bitmap(keys: DataFrame, key: str, size: int = BITMAP_BITS) -> np.ndarray:
