@@ -114,3 +114,13 @@ def test_a_half_written_marker_does_not_block_a_restart(spark, scratch):
     assert write_marker(spark, path, "1 a")
     assert not write_marker(spark, path, "1 b")
     assert read_markers(spark, path) == ["1 a"]
+
+
+def test_a_batch_reads_only_its_own_lines(spark, tables_tiny, scratch):
+    corpus = Corpus.from_tables(spark, tables_tiny)
+    job = ResumableCount(corpus, os.path.join(scratch, "job"), files_per_batch=7)
+    plan = job.plan()
+    lines = job.lines(1)
+    assert lines.count() == corpus.rows(plan.filter("batch = 1").select("file_id")).count() > 0
+    scan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in scan

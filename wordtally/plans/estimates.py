@@ -69,8 +69,14 @@ def sampled_wordcount(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17
 ) -> DataFrame:
     """Folded word frequencies estimated from a Bernoulli sample of lines: word, est_cnt
-    (count in the sample divided by ``fraction``)."""
+    (count in the sample divided by ``fraction``).
+
+    A hash of its place decides whether a line is taken, so the same seed takes the same
+    lines however the table is partitioned, and only those are shuffled to remove copies.
+    """
     corpus = Corpus.from_tables(spark, tables_dir)
-    sample = corpus.text_lines().sample(withReplacement=False, fraction=fraction, seed=seed)
+    lines = corpus.with_unique_lines(corpus.lines).text_lines()  # copies are removed from the sample
+    place = F.pmod(F.xxhash64("file_id", "line_no", "piece", F.lit(seed)), F.lit(1 << 30))
+    sample = lines.filter(place < fraction * (1 << 30)).distinct()
     counts = C.count_words(K.folded_words(sample, value="line"))
     return counts.select("word", F.round(F.col("cnt") / F.lit(fraction)).cast("bigint").alias("est_cnt"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordtally.functions import text as T
 from wordtally.operators import counts as C
 from wordtally.operators import tokenize as K
-from wordtally.sources.corpus import Corpus, read_table, spread
+from wordtally.sources.corpus import Corpus, read_table
 
 
 def line_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def token_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text")
 
 
 def cell_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

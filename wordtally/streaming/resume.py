@@ -5,6 +5,8 @@ The job keeps, in its work folder:
 * ``plan-<attempt>``: every input file (current visible version) with the batch it
   belongs to, made by the first run and committed by the ``_plan`` marker; later runs
   reuse it, so batches never change;
+* ``lines-<attempt>``: the lines of these files, one folder per batch, so that a batch
+  reads only its own lines;
 * ``partials/batch-<n>-<attempt>``: the word counts of batch n's files;
 * ``ledger/batch-<n>``: a write-once marker naming the attempt whose partial counts are
   complete, written only after they are;
@@ -30,6 +32,7 @@ from wordtally.sources.corpus import Corpus
 from wordtally.workspace import new_folder, read_markers, write_marker
 
 FILES_PER_BATCH = 256
+_LINES = "file_id bigint, line_no bigint, value string"
 
 
 @dataclass
@@ -62,10 +65,19 @@ class ResumableCount:
                 "file_id", F.floor((F.col("pos") - 1) / F.lit(self.files_per_batch)).cast("int").alias("batch")
             )
             batches.write.parquet(f"{self.work}/plan-{attempt}")
+            planned = self.spark.read.parquet(f"{self.work}/plan-{attempt}")
+            lines = self.corpus.rows(planned, ("batch",)).hint("rebalance", "batch")
+            lines.write.partitionBy("batch").parquet(f"{self.work}/lines-{attempt}")
             write_marker(self.spark, f"{self.work}/_plan", attempt)
             committed = read_markers(self.spark, f"{self.work}/_plan")
         return self.spark.read.parquet(f"{self.work}/plan-{committed[0]}")
 
+    def lines(self, batch: int) -> DataFrame:
+        """The lines of one batch's files; no other batch's lines are read."""
+        attempt = read_markers(self.spark, f"{self.work}/_plan")[0]
+        stored = self.spark.read.schema(f"{_LINES}, batch int").parquet(f"{self.work}/lines-{attempt}")
+        return stored.filter(F.col("batch") == batch)
+
     def committed(self) -> dict[int, str]:
         """Committed batches, each with the attempt holding its partial counts."""
         out: dict[int, str] = {}
@@ -86,8 +98,7 @@ class ResumableCount:
         todo = [b for b in range(n_batches) if b not in done]
         for batch in todo[: max_batches if max_batches is not None else len(todo)]:
             attempt = uuid.uuid4().hex[:12]
-            files = plan.filter(F.col("batch") == batch).select("file_id")
-            counts = C.count_words(K.exact_tokens(self.corpus.rows(files)))
+            counts = C.count_words(K.exact_tokens(self.lines(batch)))
             counts.write.parquet(self._partials(batch, attempt))
             write_marker(self.spark, f"{self.work}/ledger/batch-{batch:09d}", f"{batch} {attempt}")
             done = self.committed()
