@@ -142,17 +142,18 @@ def find_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     seeds = materialize(_seeds(items, docs), "seeds")
     hits = docs.mapInArrow(_located(bitmap(seeds, "run")), "doc_id long, found long, run long")
-    texts = items.mapInArrow(_numbers("item_id"), "item_id long, words array<long>").withColumnRenamed("words", "item")
+    texts = materialize(items.mapInArrow(_numbers("item_id"), "item_id long, words array<long>").withColumnRenamed("words", "item"), "item-words")
     size = F.size("item")
     near = hits.join(seeds, "run").join(texts.select("item_id", size.alias("size")), "item_id").withColumn("begin", F.col("found") - F.col("place"))
     # where an item may begin, in steps of its length; half a length to spare on either side
     regions = near.groupBy("doc_id", "item_id", "size", F.floor(F.col("begin") / F.col("size")).alias("step")).agg(F.min("begin").alias("first"), F.max("begin").alias("last"))
     lo = F.greatest(F.lit(0), F.col("first") - F.ceil(F.col("size") / 2))
-    regions = materialize(regions.select("doc_id", "item_id", lo.alias("lo"), (F.col("last") + F.ceil(F.col("size") * 1.5) - lo).alias("span")), "passages")
+    regions = materialize(regions.select("doc_id", "item_id", lo.alias("lo"), (F.col("last") + F.ceil(F.col("size") * 1.5) - lo).alias("span")), "regions")
     wanted = docs.mapInArrow(_numbers("doc_id", bitmap(regions, "doc_id")), "doc_id long, words array<long>")
     passage = F.slice("words", (F.col("lo") + 1).cast("int"), F.col("span").cast("int"))
-    pairs = regions.join(wanted, "doc_id").select("doc_id", "item_id", "lo", passage.alias("passage")).join(texts, "item_id")
-    found = pairs.mapInArrow(_aligned, "doc_id long, item_id long, score double, start_word long, end_word long")
+    # written first: a task that read texts and aligned them too would hold two Python workers
+    passages = materialize(regions.join(wanted, "doc_id").select("doc_id", "item_id", "lo", passage.alias("passage")), "passages")
+    found = passages.join(texts, "item_id").mapInArrow(_aligned, "doc_id long, item_id long, score double, start_word long, end_word long")
     best = F.max(F.struct("score", "start_word", "end_word")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
