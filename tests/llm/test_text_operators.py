@@ -70,6 +70,12 @@ def test_secrets_in_nested_layers():
     assert secrets.all_secrets("%25%32%35 %% \\u00zz")[1] == []
 
 
+def test_every_copy_of_an_encoded_secret_is_listed():
+    secret = base64.b64encode(b"password=abcdefghijklmnop").decode()  # made up for the test
+    first, second = secrets.all_secrets(f"{secret}\n\n{secret} end")[1]
+    assert second == (first[0], *(at + len(secret) + 2 for at in first[1:]))
+
+
 def test_pseudonyms_keep_form_and_link(spark):
     # numbers and names made up for the test
     texts = ["card 4111111111111111 or 4111 1111 1111 1111", "4111111111111111", "on 1980-02-29, not 1980-02-30", "at 10.0.0.1 not 999.1.1.1", "call +1 (555) 555-0100", "to a.b@example.org", "1234567890123", None, ""]

@@ -2,8 +2,9 @@
 
 Each text starts a worklist. A layer taken from it is scanned, then unwrapped: URL, Unicode
 and character escapes are decoded in place, base64 runs and what they hold compressed become
-layers of their own. Layers seen before are skipped, so the list runs dry even on data that
-unpacks to itself. Every character of a layer knows the span of the text it came from.
+layers of their own. A layer seen before at the same place is skipped, so the list runs dry
+even on data that unpacks to itself, and every copy of a secret is found. Every character of a
+layer knows the span of the text it came from.
 """
 
 from __future__ import annotations
@@ -106,8 +107,14 @@ def all_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The secrets written openly, and all of them, each ordered by start, kind and end."""
     order = lambda spans: sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     open_ones = order(plain_secrets(text))
-    found, seen = set(open_ones), {text}
+    found, seen = set(open_ones), set()
     layers: list[tuple[str, np.ndarray | None, np.ndarray | None]] = [(text, None, None)]
+
+    def add(layer: str, begin: np.ndarray, end: np.ndarray) -> None:
+        if layer and (key := (layer, int(begin[0]), int(end[-1]))) not in seen:
+            seen.add(key)
+            layers.append((layer, begin, end))
+
     while layers:
         layer, begin, end = layers.pop()
         if begin is not None:
@@ -130,20 +137,17 @@ def all_secrets(text: str) -> tuple[list[Span], list[Span]]:
         if pieces:
             pieces.append((layer[at:], *origin(at, len(layer))))
             inner = "".join(p[0] for p in pieces)
-            if inner not in seen:
-                seen.add(inner)
-                layers.append((inner, np.concatenate([p[1] for p in pieces]), np.concatenate([p[2] for p in pieces])))
+            add(inner, np.concatenate([p[1] for p in pieces]), np.concatenate([p[2] for p in pieces]))
         for m in _BASE64.finditer(layer):
-            if (content := _decoded(m[0])) and content[0] not in seen:
+            if content := _decoded(m[0]):
                 inner, packed = content
-                seen.add(inner)
                 first, last = origin(*m.span())
                 if packed or not inner.isascii():
                     starts, ends = np.full(len(inner), first[0]), np.full(len(inner), last[-1])
                 else:  # three bytes to four characters
                     byte = np.arange(len(inner))
                     starts, ends = first[byte * 4 // 3], last[np.minimum((byte + 1) * 4 // 3, len(last) - 1)]
-                layers.append((inner, starts, ends))
+                add(inner, starts, ends)
     return open_ones, order(found)
 
 
