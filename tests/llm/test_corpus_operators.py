@@ -60,6 +60,14 @@ def test_edited_test_items_are_found_and_short_phrases_are_not(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(10)]
 
 
+def test_three_words_left_in_a_row_are_enough(spark):
+    words = _text(random.Random(8), 30)
+    edited = " ".join(f"e{i}" if i % 4 == 0 else word for i, word in enumerate(words, 1))
+    docs = spark.createDataFrame([(1, edited)], "doc_id long, text string")
+    found = decontamination.find_copies(docs, spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")).collect()
+    assert [r.score for r in found] == [19.5 / 30]
+
+
 def test_sequences_are_full_and_gapless(spark):
     rng = random.Random(3)
     docs = [(i, " ".join("a" for _ in range(rng.randrange(90)))) for i in range(200)] + [(900, None), (900, None), (901, "a " * 130)]

@@ -1,9 +1,9 @@
 """Documents that hold test items, also edited or paraphrased ones.
 
-Every copied passage keeps some short runs of words. For each stretch of a test item, the
-run that is rarest in the corpus is its seed. Documents are joined to items on seeds, and
-each candidate passage is aligned with its item word by word (Smith-Waterman), which scores
-what is left of the item after changed, added and dropped words.
+Copied passages keep short runs of words. Which ones stay is not known, so every run of a
+test item is a seed. Documents are joined to items on seeds, and each candidate passage is
+aligned with its item word by word (Smith-Waterman), which scores what is left of the item
+after changed, added and dropped words.
 
 The corpus is scanned as word numbers. A bitmap of fixed size thins each scan, so only rows
 that a join may need leave it.
@@ -15,15 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm.tables import bitmap, documents, in_bitmap, sliced, table
 from wordtally.llm.words import NON_ALNUM, Words, windows
 from wordtally.workspace import materialize
 
-#: Words of a seed, and seeds-to-be of which the rarest is taken.
-SEED_WORDS, STRETCH = 3, 2
+#: Words of a seed.
+SEED_WORDS = 3
 #: A match scores one, a changed, added or dropped word costs this.
 EDIT = 0.5
 #: The score that makes a copy: half of the item, but at least 8 words (or the whole item) and never over 50.
@@ -63,16 +63,6 @@ def _numbers(key: str, wanted: np.ndarray | None = None):
     return numbers
 
 
-def _counted(bits: np.ndarray):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            _, _, number = _runs(_words(batch.column("text")))
-            run, times = np.unique(number[in_bitmap(bits, number)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(times)], ["run", "times"])
-
-    return count
-
-
 def _located(bits: np.ndarray):
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -119,16 +109,6 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _seeds(items: DataFrame, docs: DataFrame) -> DataFrame:
-    """The seeds of each item: item_id, place, run."""
-    runs = materialize(items.mapInArrow(_item_runs, "item_id long, place long, run long"), "item-runs")
-    counts = docs.mapInArrow(_counted(bitmap(runs, "run")), "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
-    known = runs.join(counts, "run", "left").fillna(0, ["times"])
-    stretch = Window.partitionBy("item_id").orderBy("place").rowsBetween(0, STRETCH - 1)
-    rarest = known.withColumn("seed", F.min(F.struct("times", "run", "place")).over(stretch))
-    return rarest.select("item_id", "seed.place", "seed.run").distinct()
-
-
 def find_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Which documents (doc_id, text) hold which items (item_id, text).
 
@@ -140,7 +120,7 @@ def find_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
-    seeds = materialize(_seeds(items, docs), "seeds")
+    seeds = materialize(items.mapInArrow(_item_runs, "item_id long, place long, run long"), "seeds")
     hits = docs.mapInArrow(_located(bitmap(seeds, "run")), "doc_id long, found long, run long")
     texts = materialize(items.mapInArrow(_numbers("item_id"), "item_id long, words array<long>").withColumnRenamed("words", "item"), "item-words")
     size = F.size("item")
