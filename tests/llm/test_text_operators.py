@@ -90,6 +90,19 @@ def test_pseudonyms_keep_form_and_link(spark):
     assert found[6] == (texts[6], 0) and found[7] == (None, 0) and found[8] == ("", 0)
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    # test numbers of card issuers, with made-up numbers beside them
+    card, other = "4111111111111111", "5500000000000004"
+    forms = ["{} 12/27", "{} 123", "no. 7 {}", "12 34 {} 99", "{} 10.0.0", "2019 2020 {}", "{}"]
+    texts = [f.format(card) for f in forms] + [f"{card} {other}", "4111 1111 1111 1111 123", f"{card} 555-555-0100"]
+    found = [(r.text, r.n_replaced) for r in pii.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)).orderBy("doc_id").collect()]
+    new = found[6][0]
+    assert new != card and found[:7] == [(f.format(new), 1) for f in forms]
+    assert found[7][0].startswith(f"{new} 5") and other not in found[7][0] and found[7][1] == 2
+    assert found[8] == (f"{new[:4]} {new[4:8]} {new[8:12]} {new[12:]} 123", 1)
+    assert found[9][0].startswith(f"{new} ") and "555-555-0100" not in found[9][0] and found[9][1] == 2
+
+
 def test_pseudonyms_are_one_to_one(spark):
     addresses = spark.range(3000).selectExpr("concat('10.0.', id div 256, '.', id % 256) as text")
     assert pii.pseudonymise(addresses).select("text").distinct().count() == 3000

@@ -23,8 +23,13 @@ ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"
-CARD = r"(?<![0-9A-Za-z-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z-])"
-FOUND = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD])
+OTHERS = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, PHONE])
+# All numbers in a row that may hold a card number; which of them are one, the check digit tells.
+_NUMBER = r"[0-9]++(?:-[0-9]++)*+(?![0-9A-Za-z-])"
+CARDS = rf"(?<![0-9A-Za-z-])(?=[0-9](?:[ -]?[0-9]){{12}}){_NUMBER}(?: (?!{OTHERS}){_NUMBER})*+"
+FOUND = f"{OTHERS}|{CARDS}"
+#: How a card number starts that has other numbers beside it; rules out rows of years and the like.
+ISSUER = "^(?:1[0-9]{14}$|2[2-7]|[3-6]|8)"
 
 #: Dates from 1900-01-01 on that are permuted among each other: 256 * 286 days.
 _DAYS = (256, 286)
@@ -87,7 +92,49 @@ def _card(found: Column, key: str) -> Column:
         body = F.concat(F.left(digits, F.lit(1)), inner)
         return _with(body, lambda b: F.concat(b, F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string")), lambda d: F.call_function("luhn_check", F.concat(b, d)))[0]))
 
-    return _with(_digits(found), lambda d: F.when(F.call_function("luhn_check", d), _refilled(found, changed(d))))
+    return _with(_digits(found), lambda d: _refilled(found, changed(d)))
+
+
+def _cards(found: Column, key: str) -> Column:
+    """Numbers in a row with the card numbers among them replaced, and how many were.
+
+    A card number is a run of whole groups of digits. Of runs that overlap, all
+    groups together count first, then runs of the usual 16 or 15 digits, then the longest.
+    """
+
+    def replaced(groups: Column) -> Column:
+        count = F.size(groups)
+        run = lambda first, n: F.array_join(F.slice(groups, first + 1, n), "")
+
+        def likeliest(first: Column) -> Column:
+            """How many groups from ``first`` on make a card number, and its rank."""
+
+            def checked(n: Column) -> Column:
+                return _with(_digits(run(first, n)), lambda d: F.when(
+                    F.length(d).between(13, 19) & F.call_function("luhn_check", d) & ((n == count) | d.rlike(ISSUER)), F.struct(F.when(n == count, 100).when(F.length(d).isin(15, 16), F.length(d) + 10).otherwise(F.length(d)).alias("rank"), n.alias("n"))
+                ))
+
+            none = F.struct(F.lit(0).alias("rank"), F.lit(0).alias("n"))
+            return F.coalesce(F.array_max(F.transform(F.sequence(F.lit(1), F.least(count - first, F.lit(19))), checked)), none)
+
+        def chosen(best: Column) -> Column:
+            def step(state: Column, first: Column) -> Column:
+                here = best[first]
+                better = F.exists(F.slice(best, first + 1, F.greatest(here["n"], F.lit(1))), lambda b: b["rank"] > here["rank"])
+                taken = (first >= state["next"]) & (here["n"] > 0) & ~better
+                card = F.struct(state["next"].alias("after"), first.alias("first"), here["n"].alias("n"))
+                return F.when(taken, F.struct((first + here["n"]).alias("next"), F.concat(state["cards"], F.array(card)).alias("cards"))).otherwise(state)
+
+            start = F.struct(F.lit(0).alias("next"), F.array().cast("array<struct<after:int,first:int,n:int>>").alias("cards"))
+            return F.aggregate(F.sequence(F.lit(0), count - 1), start, step)
+
+        def written(state: Column) -> Column:
+            parts = F.transform(state["cards"], lambda c: F.concat(run(c["after"], c["first"] - c["after"]), _card(run(c["first"], c["n"]), key)))
+            return F.struct(F.concat(F.array_join(parts, ""), run(state["next"], count - state["next"])).alias("text"), F.size(state["cards"]).alias("n"))
+
+        return _with(_with(F.transform(F.sequence(F.lit(0), count - 1), likeliest), chosen), written)
+
+    return _with(F.regexp_extract_all(found, F.lit("[0-9]+[ -]?"), F.lit(0)), replaced)
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -130,30 +177,29 @@ def _whole(pattern: str) -> str:
 
 
 def pseudonym(found: Column, key: str = KEY) -> Column:
-    """The pseudonym of one find; the find itself if it isn't valid."""
+    """A find with pseudonyms (itself if it isn't valid), and how many values were replaced."""
     other = (
         F.when(F.contains(found, F.lit("@")), _email(found, key))
         .when(found.rlike(_whole(ADDRESS)), _address(found, key))
         .when(found.rlike(_whole(DATE)), _date(found, key))
         .when(found.rlike(_whole(SOCIAL)), _refilled(found, _permuted_digits(_digits(found), "social", key)))
         .when(found.rlike(_whole(PHONE)), _phone(found, key))
-        .otherwise(_card(found, key))
     )
-    return F.coalesce(other, found)
+    one = _with(F.coalesce(other, found), lambda o: F.struct(o.alias("text"), (o != found).cast("int").alias("n")))
+    return F.when(found.rlike(_whole(OTHERS)), one).otherwise(_cards(found, key))
 
 
 def pseudonymised(text: Column, key: str = KEY) -> Column:
     """A struct of the text with all personal data replaced, and how many values were."""
     finds = F.regexp_extract_all(text, F.lit(FOUND), F.lit(0))
 
-    def joined(found: Column) -> Column:
-        others = F.transform(found, lambda f: pseudonym(f, key))
-        pairs = F.zip_with(F.split(text, FOUND, -1), others, lambda before, other: F.concat(before, F.coalesce(other, F.lit(""))))
-        changed = F.size(F.filter(F.zip_with(found, others, lambda f, o: f != o), lambda x: x))
-        return F.struct(F.array_join(pairs, "").alias("text"), changed.cast("long").alias("n_replaced"))
+    def joined(others: Column) -> Column:
+        pairs = F.zip_with(F.split(text, FOUND, -1), others, lambda before, other: F.concat(before, F.coalesce(other["text"], F.lit(""))))
+        count = F.aggregate(others, F.lit(0).cast("long"), lambda n, other: n + other["n"])
+        return F.struct(F.array_join(pairs, "").alias("text"), count.alias("n_replaced"))
 
     unchanged = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_replaced"))
-    return F.when(text.rlike(FOUND), _with(finds, joined)).otherwise(unchanged)
+    return F.when(text.rlike(FOUND), _with(F.transform(finds, lambda f: pseudonym(f, key)), joined)).otherwise(unchanged)
 
 
 def pseudonymise(docs: DataFrame, key: str = KEY, text: str = "text") -> DataFrame:
