@@ -103,6 +103,18 @@ def test_card_numbers_beside_other_numbers(spark):
     assert found[9][0].startswith(f"{new} ") and "555-555-0100" not in found[9][0] and found[9][1] == 2
 
 
+def test_dates_and_phone_numbers_of_many_countries(spark):
+    # dates and numbers made up for the test
+    texts = ["31.12.1980", "12/31/1980", "1.2.1980", "29-02-1980", "30.02.1980", "+49 30 1234567", "+33 1 23 45 67 89", "+44 (20) 7946-0958"]
+    found = {texts[r.doc_id]: (r.text, r.n_replaced) for r in pii.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)).collect()}
+    assert found.pop("30.02.1980") == ("30.02.1980", 0)
+    assert all(new != old and n == 1 for old, (new, n) in found.items())
+    forms = [r"(1[3-9]|2\d|3[01])\.(0[1-9]|1[012])\.\d{4}", r"(0[1-9]|1[012])/(1[3-9]|2\d|3[01])/\d{4}", r"\d\d?\.\d\d?\.\d{4}", r"29-02-\d{4}", r"\+49 \d\d \d{7}", r"\+33 \d( \d\d){4}", r"\+44 \(\d\d\) \d{4}-\d{4}"]
+    assert all(re.fullmatch(form, new) for form, (new, _) in zip(forms, found.values(), strict=True))
+    days = spark.range(3000).selectExpr("date_format(date_add(date'1979-01-01', cast(id as int)), 'dd.MM.yyyy') as text")
+    assert pii.pseudonymise(days).select("text").distinct().count() == 3000
+
+
 def test_pseudonyms_are_one_to_one(spark):
     addresses = spark.range(3000).selectExpr("concat('10.0.', id div 256, '.', id % 256) as text")
     assert pii.pseudonymise(addresses).select("text").distinct().count() == 3000

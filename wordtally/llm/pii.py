@@ -23,7 +23,13 @@ ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"
-OTHERS = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, PHONE])
+# Day and month in either order, then the year.
+DAY = "(?<![0-9A-Za-z./-])(?:" + "|".join(f"[0-9]{{1,2}}{sign}[0-9]{{1,2}}{sign}" for sign in (r"\.", "/", "-")) + r")[0-9]{4}(?![0-9A-Za-z/-]|\.[0-9])"
+# A plus sign and 8 to 15 digits, grouped in any way.
+ABROAD = r"(?<![0-9A-Za-z+])\+[1-9](?:[ ./()-]{0,3}[0-9]){7,14}(?![0-9])"
+OTHERS = "|".join([EMAIL, ADDRESS, DATE, DAY, SOCIAL, PHONE, ABROAD])
+#: The digits of a country code.
+COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 # All numbers in a row that may hold a card number; which of them are one, the check digit tells.
 _NUMBER = r"[0-9]++(?:-[0-9]++)*+(?![0-9A-Za-z-])"
 CARDS = rf"(?<![0-9A-Za-z-])(?=[0-9](?:[ -]?[0-9]){{12}}){_NUMBER}(?: (?!{OTHERS}){_NUMBER})*+"
@@ -33,6 +39,11 @@ ISSUER = "^(?:1[0-9]{14}$|2[2-7]|[3-6]|8)"
 
 #: Dates from 1900-01-01 on that are permuted among each other: 256 * 286 days.
 _DAYS = (256, 286)
+#: Years whose days are permuted when the year is written last.
+_YEARS = (1900, 2100)
+#: The days of a year as month * 100 + day: those that can be read in either order, and the others.
+_EITHER = [m * 100 + d for m in range(1, 13) for d in range(1, 13)]
+_CLEAR = [m * 100 + d for m in range(1, 13) for d in range(13, 1 + (28 if m == 2 else 30 if m in (4, 6, 9, 11) else 31))]
 
 
 def _permuted(left: Column, right: Column, sizes: tuple, kind: str, key: str) -> Column:
@@ -137,6 +148,16 @@ def _cards(found: Column, key: str) -> Column:
     return _with(F.regexp_extract_all(found, F.lit("[0-9]+[ -]?"), F.lit(0)), replaced)
 
 
+def _abroad(found: Column, key: str) -> Column:
+    """All digits after the country code change."""
+
+    def changed(digits: Column) -> Column:
+        code = F.regexp_extract(digits, COUNTRY, 0)
+        return _refilled(found, F.concat(code, _permuted_digits(F.right(digits, F.length(digits) - F.length(code)), "phone", key)))
+
+    return _with(_digits(found), changed)
+
+
 def _phone(found: Column, key: str) -> Column:
     """The last ten digits change; a country code stays."""
     return _with(
@@ -166,6 +187,38 @@ def _date(found: Column, key: str) -> Column:
     return _with(F.datediff(F.try_to_date(found, "yyyy-MM-dd"), start), changed)
 
 
+def _day(found: Column, key: str) -> Column:
+    """Another date, written in the same order and with the same signs.
+
+    Dates that can be read in either order change among each other, and so do the others, so
+    the order needn't be known. 29 February changes to that of another leap year.
+    """
+
+    def changed(parts: Column) -> Column:
+        a, b, year = (parts[i].cast("int") for i in range(3))
+        day_first = a > 12
+        date = F.when(day_first, b * 100 + a).otherwise(a * 100 + b)
+        padded = F.least(F.length(parts[0]), F.length(parts[1])) == 2
+
+        def written(month_day: Column, other_year: Column) -> Column:
+            month, day = (F.when(padded, F.lpad(n.cast("string"), 2, "0")).otherwise(n.cast("string")) for n in (F.floor(month_day / 100), month_day % 100))
+            first, second = F.when(day_first, day).otherwise(month), F.when(day_first, month).otherwise(day)
+            sign = F.regexp_extract(found, "[./-]", 0)
+            return F.concat(first, sign, second, sign, other_year.cast("string"))
+
+        def among(days: list[int]) -> Column:
+            listed = F.array(*map(F.lit, days))
+            pair = _permuted(year - _YEARS[0], F.array_position(listed, date) - 1, (_YEARS[1] - _YEARS[0], len(days)), "day", key)
+            return F.when(F.array_contains(listed, date), _with(pair, lambda p: written(F.get(listed, p["r"].cast("int")), p["l"] + _YEARS[0])))
+
+        # 1904 to 2096 are 49 leap years
+        leap = _permuted(F.lit(0), F.floor((year - 1904) / 4), (1, 49), "leap day", key)
+        leap_day = F.when((date == 229) & (year % 4 == 0) & (year > 1900), _with(leap, lambda p: written(F.lit(229), p["r"] * 4 + 1904)))
+        return F.when(year.between(_YEARS[0], _YEARS[1] - 1), F.coalesce(among(_EITHER), among(_CLEAR), leap_day))
+
+    return _with(F.split(found, "[./-]"), changed)
+
+
 def _email(found: Column, key: str) -> Column:
     """A keyed digest: names have no fixed format to permute within."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(found)), 256)
@@ -182,8 +235,10 @@ def pseudonym(found: Column, key: str = KEY) -> Column:
         F.when(F.contains(found, F.lit("@")), _email(found, key))
         .when(found.rlike(_whole(ADDRESS)), _address(found, key))
         .when(found.rlike(_whole(DATE)), _date(found, key))
+        .when(found.rlike(_whole(DAY)), _day(found, key))
         .when(found.rlike(_whole(SOCIAL)), _refilled(found, _permuted_digits(_digits(found), "social", key)))
         .when(found.rlike(_whole(PHONE)), _phone(found, key))
+        .when(found.rlike(_whole(ABROAD)), _abroad(found, key))
     )
     one = _with(F.coalesce(other, found), lambda o: F.struct(o.alias("text"), (o != found).cast("int").alias("n")))
     return F.when(found.rlike(_whole(OTHERS)), one).otherwise(_cards(found, key))
