@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import random
 import re
 from collections import Counter
 
@@ -76,6 +78,18 @@ def test_every_copy_of_an_encoded_secret_is_listed():
     assert second == (first[0], *(at + len(secret) + 2 for at in first[1:]))
 
 
+def test_secrets_in_layers_that_are_not_clean_text():
+    secret = b"password=abcdefghijklmnop"  # made up for the test, as is the noise around it
+    noise = bytes(random.Random(1).randbytes(300))
+    coded = lambda data: base64.b64encode(data).decode()
+    wrapped = lambda data: base64.encodebytes(data).decode()
+    two = gzip.compress(b"a first stream") + gzip.compress(secret)
+    texts = [coded(b"\xff\x00 " + secret), coded("\u00a0\ufeff\f".encode() + secret), "v1/" + coded(secret), "id_" + coded(gzip.compress(secret))]
+    texts += [wrapped(gzip.compress(noise + b" " + secret)), wrapped(b"-" * 45 + secret), coded(two), "%FF" + "".join(f"%{b:02x}" for b in secret)]
+    texts += [coded(bz2.compress(bytes(65 << 20) + secret))]
+    assert [{kind for kind, _, _ in secrets.all_secrets(text)[1]} for text in texts] == [{"assign"}] * len(texts)
+
+
 def test_pseudonyms_keep_form_and_link(spark):
     # numbers and names made up for the test
     texts = ["card 4111111111111111 or 4111 1111 1111 1111", "4111111111111111", "on 1980-02-29, not 1980-02-30", "at 10.0.0.1 not 999.1.1.1", "call +1 (555) 555-0100", "to a.b@example.org", "1234567890123", None, ""]

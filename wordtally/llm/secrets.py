@@ -1,22 +1,22 @@
 """Secrets in texts, also those wrapped in layers of encoding.
 
-Each text starts a worklist. A layer taken from it is scanned, then unwrapped: URL, Unicode
-and character escapes are decoded in place, base64 runs and what they hold compressed become
-layers of their own. A layer seen before at the same place is skipped, so the list runs dry
-even on data that unpacks to itself, and every copy of a secret is found. Every character of a
-layer knows the span of the text it came from.
+Each layer is scanned, then unwrapped: URL, Unicode and character escapes are decoded in
+place; base64 runs, at each of the four places where a group may begin, and compressed data
+become layers of their own. Decoded bytes stand as one character each, as secrets are ASCII,
+so a layer needn't be valid text. A layer seen before at the same place is skipped, so the
+search ends even on data that unpacks to itself, and every copy of a secret is found. Every
+character of a layer knows the span of the text it came from.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,10 @@ from wordtally.llm.tables import documents
 
 #: In the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex")
-#: Bytes that one compressed run may unpack to; what goes beyond is not scanned.
-UNPACKED_BYTES = 64 << 20
+#: Unpacked bytes scanned at once, and those that two such pieces share.
+PIECE_BYTES, SHARED_BYTES = 64 << 20, 1 << 20
+#: Packed bytes read at once; they may unpack to thousands of times as many.
+PACKED_BYTES = 1 << 10
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _KEYWORD = re.compile("password|passwd|secret|token|api_?key", re.I | re.A)
@@ -36,8 +38,13 @@ _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 _BASE64 = re.compile("[A-Za-z0-9+/_-]{20,}={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+_PACKED = re.compile(rb"(?P<zlib>\x1f\x8b\x08|x[\x01\x5e\x9c\xda])|(?P<bz2>BZh[1-9]1AY&SY)|(?P<lzma>\xfd7zXZ\x00)")
+_OPENERS = {"zlib": lambda: zlib.decompressobj(47), "bz2": bz2.BZ2Decompressor, "lzma": lzma.LZMADecompressor}
 
 Span = tuple[str, int, int]
+#: A text, where each character begins and ends in the text it came from, and where the layer ends there.
+Layer = tuple[str, np.ndarray, np.ndarray, int]
 
 
 def plain_secrets(text: str) -> list[Span]:
@@ -57,50 +64,84 @@ def plain_secrets(text: str) -> list[Span]:
 
 
 def _unescaped(run: str) -> str | None:
-    """What a run of escapes stands for; None if it isn't text."""
-    try:
-        if run[0] == "%":
-            return bytes.fromhex(run.replace("%", "")).decode()
-        if run[0] == "&":
-            return chr(int(run[3:-1], 16) if run[2] in "xX" else int(run[2:-1]))
-        if run[1] == "x":
-            return bytes.fromhex(run.replace("\\x", "")).decode()
-        return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be")
-    except (ValueError, OverflowError):
-        return None
-
-
-def _unpacked(data: bytes) -> bytes | None:
-    """Compressed data's content, or None if it isn't compressed."""
-    opener = None
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0:
-        opener = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        opener = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        opener = lzma.LZMADecompressor()
-    try:
-        return opener and opener.decompress(data, UNPACKED_BYTES)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
-
-
-def _decoded(run: str) -> tuple[str, bool] | None:
-    """The text in a base64 run, and whether it was compressed; None if it holds no text."""
-    run = run.rstrip("=").replace("-", "+").replace("_", "/")
-    run = run[: len(run) - (len(run) % 4 == 1)]
-    try:
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-    except binascii.Error:
-        return None
-    packed = False
-    while (inner := _unpacked(data)) is not None and inner != data:
-        data, packed = inner, True
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return (text, packed) if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+    """A character for each escape of a run; None if there is no such character."""
+    if run[0] == "&":
+        code = int(run[3:-1], 16) if run[2] in "xX" else int(run[2:-1])
+        return chr(code) if code < 0x110000 else None
+    if run[0] == "%":
+        return bytes.fromhex(run.replace("%", "")).decode("latin-1")
+    if run[1] == "x":
+        return bytes.fromhex(run.replace("\\x", "")).decode("latin-1")
+    return "".join(chr(int(code, 16)) for code in run.split("\\u")[1:])
+
+
+def _unpacked(data: bytes, at: int) -> Generator[bytes, None, int]:
+    """The content of the compressed streams that follow each other from ``at`` on, in pieces; returns where to go on."""
+    start, parts, size = at, [], 0
+    while m := _PACKED.match(data, at):
+        opener = _OPENERS[m.lastgroup]()
+        try:
+            while at < len(data) and not opener.eof:
+                parts.append(opener.decompress(data[at : at + PACKED_BYTES]))
+                at, size = min(at + PACKED_BYTES, len(data)), size + len(parts[-1])
+                if size >= PIECE_BYTES:
+                    piece = b"".join(parts)
+                    yield piece
+                    parts, size = [piece[-SHARED_BYTES:]], SHARED_BYTES
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+            at = m.start() + 1
+            break
+        at -= len(opener.unused_data)
+    if size:
+        yield b"".join(parts)
+    return max(at, start + 1)
+
+
+def _decoded(run: str, first: np.ndarray, last: np.ndarray) -> Iterator[Layer]:
+    """What a base64 run holds, from each of its first four characters on."""
+    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    for skipped in range(4):
+        part = body[skipped:]
+        part = part[: len(part) - (len(part) % 4 == 1)]
+        inner = base64.b64decode(part + "=" * (-len(part) % 4)).decode("latin-1")
+        byte = np.arange(len(inner))  # three bytes to four characters
+        yield inner, first[skipped + byte * 4 // 3], last[np.minimum(skipped + (byte + 1) * 4 // 3, len(last) - 1)], int(last[-1])
+
+
+def _inside(layer: str, begin: np.ndarray | None, end: np.ndarray | None, until: int) -> Iterator[Layer]:
+    """The layers that a layer holds; ``begin`` and ``end`` are None for the text itself."""
+
+    def origin(a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
+        return (np.arange(a, b), np.arange(a + 1, b + 1)) if begin is None else (begin[a:b], end[a:b])
+
+    pieces, at = [], 0
+    escapes = _ESCAPES.finditer(layer) if "%" in layer or "\\" in layer or "&#" in layer else ()
+    for m in escapes:
+        if (inner := _unescaped(m[0])) is not None:
+            first, last = origin(*m.span())
+            each = len(m[0]) // len(inner)
+            pieces += [(layer[at : m.start()], *origin(at, m.start())), (inner, first[::each], last[each - 1 :: each])]
+            at = m.end()
+    if pieces:
+        pieces.append((layer[at:], *origin(at, len(layer))))
+        yield "".join(p[0] for p in pieces), np.concatenate([p[1] for p in pieces]), np.concatenate([p[2] for p in pieces]), until
+    for m in _BASE64.finditer(layer):
+        yield from _decoded(m[0], *origin(*m.span()))
+    for m in _WRAPPED.finditer(layer):
+        kept = [i for i, c in enumerate(m[0]) if c not in " \t\r\n"]
+        first, last = origin(*m.span())
+        yield from _decoded("".join(m[0].split()), first[kept], last[kept])
+    if begin is not None:
+        data, at = layer.encode("latin-1", "replace"), 0
+        while m := _PACKED.search(data, at):
+            contents = _unpacked(data, m.start())
+            while True:
+                try:
+                    content = next(contents).decode("latin-1")
+                except StopIteration as done:
+                    at = done.value
+                    break
+                yield content, np.broadcast_to(begin[m.start()], len(content)), np.broadcast_to(until, len(content)), until
 
 
 def all_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -108,46 +149,17 @@ def all_secrets(text: str) -> tuple[list[Span], list[Span]]:
     order = lambda spans: sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     open_ones = order(plain_secrets(text))
     found, seen = set(open_ones), set()
-    layers: list[tuple[str, np.ndarray | None, np.ndarray | None]] = [(text, None, None)]
-
-    def add(layer: str, begin: np.ndarray, end: np.ndarray) -> None:
-        if layer and (key := (layer, int(begin[0]), int(end[-1]))) not in seen:
+    # each layer's own layers are made one at a time, so that few are held at once
+    opened = [_inside(text, None, None, len(text))]
+    while opened:
+        if (inner := next(opened[-1], None)) is None:
+            opened.pop()
+            continue
+        layer, begin, end, _ = inner
+        if layer and (key := (hash(layer), len(layer), int(begin[0]), int(end[-1]))) not in seen:
             seen.add(key)
-            layers.append((layer, begin, end))
-
-    while layers:
-        layer, begin, end = layers.pop()
-        if begin is not None:
             found.update((kind, int(begin[a]), int(end[b - 1])) for kind, a, b in plain_secrets(layer))
-
-        def origin(a: int, b: int, begin=begin, end=end) -> tuple[np.ndarray, np.ndarray]:
-            return (np.arange(a, b), np.arange(a + 1, b + 1)) if begin is None else (begin[a:b], end[a:b])
-
-        pieces, at = [], 0
-        escapes = _ESCAPES.finditer(layer) if "%" in layer or "\\" in layer or "&#" in layer else ()
-        for m in escapes:
-            if (inner := _unescaped(m[0])) is not None:
-                first, last = origin(*m.span())
-                # one escape of equal length stands behind each character; else the run does
-                each = len(m[0]) // len(inner) if inner and len(m[0]) % len(inner) == 0 and inner.isascii() else 0
-                firsts = first[::each] if each else np.full(len(inner), first[0])
-                lasts = last[each - 1 :: each] if each else np.full(len(inner), last[-1])
-                pieces += [(layer[at : m.start()], *origin(at, m.start())), (inner, firsts, lasts)]
-                at = m.end()
-        if pieces:
-            pieces.append((layer[at:], *origin(at, len(layer))))
-            inner = "".join(p[0] for p in pieces)
-            add(inner, np.concatenate([p[1] for p in pieces]), np.concatenate([p[2] for p in pieces]))
-        for m in _BASE64.finditer(layer):
-            if content := _decoded(m[0]):
-                inner, packed = content
-                first, last = origin(*m.span())
-                if packed or not inner.isascii():
-                    starts, ends = np.full(len(inner), first[0]), np.full(len(inner), last[-1])
-                else:  # three bytes to four characters
-                    byte = np.arange(len(inner))
-                    starts, ends = first[byte * 4 // 3], last[np.minimum((byte + 1) * 4 // 3, len(last) - 1)]
-                add(inner, starts, ends)
+            opened.append(_inside(*inner))
     return open_ones, order(found)
 
 
