@@ -85,6 +85,34 @@ def raw_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, offsets - offsets[0]
 
 
+def pieces(column: pa.Array, spaces: np.ndarray = SPACES, limit: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """A string column in parts of about ``limit`` bytes: the row of each text, and the texts.
+
+    A longer text comes in several pieces. They are cut at separators, so no word is split,
+    and memory stays bounded for what can be added up over them.
+    """
+    text, offsets = raw_text(column)
+    cuts = []
+    for row in np.flatnonzero(np.diff(offsets) > limit):
+        at, end = offsets[row] + limit, offsets[row + 1]
+        while at < end:
+            ahead = spaces[text[at : min(at + limit, end)]]
+            if ahead.any():
+                at += ahead.argmax()
+                cuts.append((row, at))
+            at += limit
+    rows = np.concatenate([np.arange(len(column)), np.array([row for row, _ in cuts], np.int64)])
+    start = np.concatenate([offsets[:-1], np.array([at for _, at in cuts], np.int64)])
+    order = np.lexsort((start, rows))
+    rows, bounds = rows[order], np.append(start[order], offsets[-1])
+    data, first = pa.py_buffer(text), 0
+    while first < len(rows):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
+        own = np.ascontiguousarray(bounds[first : last + 1])
+        yield rows[first:last], pa.LargeStringArray.from_buffers(last - first, pa.py_buffer(own), data)
+        first = last
+
+
 class Words:
     """The words of a string column, row after row.
 
