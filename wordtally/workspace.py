@@ -83,7 +83,60 @@ def check_output_clear_of_inputs(output: str, inputs: list[str]) -> None:
 
 
 # --------------------------------------------------------------------------------------
-# versioned folders: replace a result without deleting anything
+# replacing a folder without deleting anything
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as it knows it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(place)
+
+
+def beside(spark: SparkSession, path: str, what: str) -> str:
+    """A free, hidden name next to ``path``, which folder scans skip."""
+    _, place = _file_system(spark, path)
+    stamp = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    return f"{place.getParent().toString().rstrip('/')}/_{place.getName()}.{what}-{stamp}"
+
+
+def put_in_place(spark: SparkSession, written: str, path: str) -> str | None:
+    """Move the finished folder ``written`` to ``path``, so that it holds these files alone.
+
+    An earlier result there is not deleted but moved to a hidden name beside it, which is
+    returned. A folder that holds anything but an earlier result is refused. The two moves are
+    renames: a run that stops before them leaves the earlier result in place.
+    """
+    system, place = _file_system(spark, path)
+    old = None
+    if system.exists(place):
+        strange = [n for n in (f.getPath().getName() for f in system.listStatus(place)) if not n.startswith(_RESULT_NAMES)]
+        if strange:
+            raise ValueError(f"{path!r} holds {strange[0]!r}, which is no part of an earlier result")
+        old = beside(spark, path, "replaced")
+        _move(spark, path, old)
+    try:
+        _move(spark, written, path)
+    except Exception:
+        if old:
+            _move(spark, old, path)
+        raise
+    return old
+
+
+#: How the names in a result folder begin: part files, markers, and versions of earlier releases.
+_RESULT_NAMES = ("part-", "_", ".", "v-")
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, place = _file_system(spark, source)
+    system.mkdirs(_file_system(spark, target)[1].getParent())
+    if not system.rename(place, _file_system(spark, target)[1]):
+        raise OSError(f"{source!r} could not be moved to {target!r}")
+
+
+# --------------------------------------------------------------------------------------
+# versioned folders: state that grows by whole versions
 
 
 def new_version(folder: str) -> str:
