@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import pytest
 
 from tests.oracle import assert_same_rows, duckdb_over
@@ -26,6 +29,7 @@ CASES = [
     ("case_variants", S.CASE_VARIANTS_SQL),
     ("job_divergence", S.JOB_DIVERGENCE_SQL),
     ("bigram_counts", S.BIGRAM_COUNTS_SQL),
+    ("collocations", S.COLLOCATIONS_SQL),
     ("file_top_word", S.FILE_TOP_WORD_SQL),
     ("file_text_stats", S.FILE_TEXT_STATS_SQL),
     ("document_frequency", S.DOCUMENT_FREQUENCY_SQL),
@@ -50,6 +54,26 @@ def test_deduplicated_line_table_gives_the_same_counts(spark, tables_odd):
 
     corpus = Corpus.from_tables(spark, tables_odd)
     clean = corpus.with_unique_lines(storage.line_dedup(spark, tables_odd))
-    assert "REPARTITION_BY_COL" not in clean.current_lines._jdf.queryExecution().executedPlan().toString()
+    shuffles = lambda c: c.current_lines._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(clean) < shuffles(corpus)
     for count in (Q.folded_counts, Q.exact_counts, Q.folded_file_counts):
         assert sorted(count(clean).collect()) == sorted(count(corpus).collect())
+
+
+def test_bonds_of_made_up_phrases(spark):
+    rows = [["new", "york"]] * 9 + [["york", "new"], ["a", "b"], ["a"], []] + [["only", "pair", "only"]] * 3
+    for lines in (rows, [["x", "y"]] * 7, [["x", "x", "x"]] * 7, [["a"]], [["p", "q"]] * 6 + [["p", "r"]] * 40 + [["s", "q"]] * 40):
+        pairs = Counter(p for line in lines for p in zip(line, line[1:]))
+        total = sum(pairs.values())
+        wanted = {}
+        for (first, second), n in pairs.items():
+            row = sum(c for (a, _), c in pairs.items() if a == first)
+            column = sum(c for (_, b), c in pairs.items() if b == second)
+            score = 0
+            for seen, expected in ((n, row * column), (row - n, row * (total - column)), (column - n, (total - row) * column),
+                                   (total - row - column + n, (total - row) * (total - column))):
+                score += 2 * seen * math.log(seen * total / expected) if seen else 0
+            if n >= 5 and n > row * column / total and score >= 10.83:
+                wanted[first, second] = (n, pytest.approx(score))
+        found = Q.set_phrases(spark.createDataFrame([(line,) for line in lines], "w array<string>"))
+        assert {(r.first, r.second): (r.cnt, r.score) for r in found.collect()} == wanted

@@ -200,3 +200,21 @@ DOCUMENTS_WORDCOUNT_EXACT_SQL = r"""
 SELECT word, count(*) AS cnt
 FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents WHERE text IS NOT NULL)
 GROUP BY word"""
+
+COLLOCATIONS_SQL = CORPUS_SQL + r"""
+, words AS (
+  SELECT list_transform(list_filter(string_split(line, ' '), lambda t: regexp_matches(t, '""" + NON_BLANK_SQL + r"""')),
+    lambda t: """ + fold_sql("t") + r""") AS w
+  FROM lines),
+pairs AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM words WHERE len(w) > 1),
+counted AS (SELECT p[1] AS first, p[2] AS second, count(*)::DOUBLE AS n FROM pairs GROUP BY ALL),
+cells AS (
+  SELECT first, second, n, sum(n) OVER (PARTITION BY first) AS r, sum(n) OVER (PARTITION BY second) AS c,
+         sum(n) OVER () AS t
+  FROM counted)
+SELECT first, second, n::BIGINT AS cnt, 2 * (
+    n * ln(n * t / (r * c))
+    + CASE WHEN r > n THEN (r - n) * ln((r - n) * t / (r * (t - c))) ELSE 0 END
+    + CASE WHEN c > n THEN (c - n) * ln((c - n) * t / ((t - r) * c)) ELSE 0 END
+    + CASE WHEN t - r - c + n > 0 THEN (t - r - c + n) * ln((t - r - c + n) * t / ((t - r) * (t - c))) ELSE 0 END) AS score
+FROM cells WHERE n >= 5 AND n > r * c / t AND score >= 10.83"""

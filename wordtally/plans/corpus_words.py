@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions import text as T
@@ -25,6 +25,10 @@ from wordtally.operators import tokenize as K
 from wordtally.sources.corpus import Corpus, attach
 from wordtally.workspace import materialize
 
+# Occurrences that make a pair of words a set phrase, and the strength of its bond: chance
+# alone reaches it once in a thousand pairs.
+PHRASE_COUNT, PHRASE_SCORE = 5, 10.83
+
 # --------------------------------------------------------------------------------------
 # shared building blocks
 
@@ -201,17 +205,64 @@ def job_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.filter(F.col("folded_cnt") != F.col("exact_cnt"))
 
 
-def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of adjacent exact word pairs within a line: first, second, cnt."""
-    corpus = Corpus.from_tables(spark, tables_dir)
-    lines = corpus.text_lines().select(T.exact_words("line").alias("w"))
+def _neighbours(lines: DataFrame) -> DataFrame:
+    """Each word of an array column ``w`` with the next one: first, second."""
     n = F.size("w")
     heads = F.slice("w", F.lit(1), F.greatest(n - 1, F.lit(0)))
     tails = F.slice("w", F.lit(2), F.greatest(n - 1, F.lit(0)))
     pairs = lines.select(heads.alias("first"), tails.alias("second")).select(
         F.explode(F.arrays_zip("first", "second")).alias("p")
     )
-    return C.count_words(pairs.select("p.first", "p.second"), ["first", "second"])
+    return pairs.select("p.first", "p.second")
+
+
+def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of adjacent exact word pairs within a line: first, second, cnt."""
+    corpus = Corpus.from_tables(spark, tables_dir)
+    lines = corpus.text_lines().select(T.exact_words("line").alias("w"))
+    return C.count_words(_neighbours(lines), ["first", "second"])
+
+
+def bond_strength(both: str, first: str, second: str, pairs: str) -> Column:
+    """Log-likelihood ratio of two words following each other against chance.
+
+    ``first`` and ``second`` are how many of all ``pairs`` start and end with the word; the
+    ratio compares the four cells of that two-by-two table with what chance would give.
+    """
+    n, row, column, total = (F.col(c).cast("double") for c in (both, first, second, pairs))
+    cells = [
+        (n, row * column),
+        (row - n, row * (total - column)),
+        (column - n, (total - row) * column),
+        (total - row - column + n, (total - row) * (total - column)),
+    ]
+    terms = [F.when(seen > 0, seen * F.log(seen * total / expected)).otherwise(0.0) for seen, expected in cells]
+    return 2 * (terms[0] + terms[1] + terms[2] + terms[3])
+
+
+def set_phrases(lines: DataFrame, min_count: int = PHRASE_COUNT, min_score: float = PHRASE_SCORE) -> DataFrame:
+    """Pairs of folded words (lines: ``w``, arrays of words) that follow each other at least
+    ``min_count`` times and more often than chance: first, second, cnt, score.
+
+    Pairs are counted once. Totals of first and second places are summed from those counts, so
+    a very common word costs a row for each word beside it, not for each occurrence.
+    """
+    counts = materialize(C.count_words(_neighbours(lines), ["first", "second"]), "pairs")
+    firsts = C.sum_by_key(counts, ["first"]).withColumnRenamed("cnt", "n_first")
+    seconds = C.sum_by_key(counts, ["second"]).withColumnRenamed("cnt", "n_second")
+    total = counts.agg(F.sum("cnt")).first()[0] or 0
+    table = counts.filter(F.col("cnt") >= min_count).join(firsts, "first").join(seconds, "second")
+    table = table.withColumn("n_pairs", F.lit(total).cast("long"))
+    scored = table.withColumn("score", bond_strength("cnt", "n_first", "n_second", "n_pairs"))
+    more = F.col("cnt") > F.col("n_first").cast("double") * F.col("n_second") / F.col("n_pairs")
+    return scored.filter(more & (F.col("score") >= min_score)).select("first", "second", "cnt", "score")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set phrases of the current corpus, with the strength of each bond: first, second, cnt, score."""
+    corpus = Corpus.from_tables(spark, tables_dir)
+    words = F.transform(F.filter(T.space_split("line"), T.is_non_blank), T.fold_case)
+    return set_phrases(corpus.text_lines().select(words.alias("w")))
 
 
 # --------------------------------------------------------------------------------------

@@ -65,6 +65,17 @@ ri AS (
 
 RUN_INPUTS_SQL = "WITH " + RUN_INPUTS_CTE.format(runs="count_runs") + "SELECT run_id, file_id FROM ri"
 
+RUN_THROUGHPUT_SQL = "WITH " + RUN_INPUTS_CTE.format(runs="count_runs") + """
+, sizes AS (
+  SELECT file_id, count(DISTINCT line_no) AS n FROM text_lines
+  WHERE value IS NOT NULL AND file_id IN (SELECT file_id FROM ri) GROUP BY file_id),
+sums AS (SELECT run_id, count(*) AS files, sum(coalesce(n, 0)) AS lines FROM ri LEFT JOIN sizes USING (file_id) GROUP BY run_id)
+SELECT run_id, coalesce(files, 0) AS files, CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS seconds,
+       CASE WHEN ended_at > started_at THEN lines / ((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) END AS lines_per_second
+FROM (SELECT run_id, started_at, ended_at, coalesce(files, 0) AS files, coalesce(lines, 0) AS lines
+      FROM count_runs LEFT JOIN sums USING (run_id))"""
+
 STORED_RESULT_AUDIT_SQL = "WITH " + STORED_SQL + ", " + RUN_INPUTS_CTE.format(runs="live") + r"""
 , rr AS (SELECT DISTINCT t.file_id, t.line_no, t.value FROM text_lines t SEMI JOIN (SELECT DISTINCT file_id FROM ri) USING (file_id)),
 rl AS (SELECT file_id, CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS v
