@@ -4,6 +4,8 @@ geometry of the word vectors on small made-up text."""
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
 
 from wordtally.plans import embeddings as E
 from wordtally.plans import language as L
@@ -33,20 +35,67 @@ def test_words_in_the_same_contexts_get_the_same_vector(spark):
     assert sum(x * y for x, y in zip(vectors["cat"], vectors["the"])) < 0.99
 
 
+def _made_up_files(spark, themes, n):
+    """Files of words drawn from a few themes, and words that all share."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(n):
+        words = Counter(f"{themes[i % len(themes)]}{int(rng.expovariate(0.1))}" for _ in range(rng.randrange(40, 200)))
+        words.update(f"all{rng.randrange(20)}" for _ in range(40))
+        rows += [(i, w, c) for w, c in words.items()]
+    return spark.createDataFrame(rows, "file_id long, word string, cnt long")
+
+
+def test_clusters_settle_on_the_themes_of_files(spark):
+    counts = _made_up_files(spark, "ab", 60)
+    found = {r.file_id: r.cluster for r in TP.kmeans_files(TP.tfidf_vectors(counts), TP.seed_files(counts, 2), 2).collect()}
+    assert len(found) == 60
+    assert len({(i % 2, c) for i, c in found.items()}) == 2
+
+
 def test_clusters_cover_every_file_once(spark, tables_tiny):
-    out = TP.file_clusters(spark, tables_tiny, k=4)
-    rows = out.collect()
-    files = Corpus.from_tables(spark, tables_tiny).current.count()
-    assert len({r.file_id for r in rows}) == len(rows) <= files
+    rows = TP.file_clusters(spark, tables_tiny, k=4).collect()
+    corpus = Corpus.from_tables(spark, tables_tiny)
+    assert {r.file_id for r in rows} == {r.file_id for r in TP.file_word_counts(corpus).select("file_id").collect()}
+    assert len({r.file_id for r in rows}) == len(rows)
     assert {r.cluster for r in rows} <= set(range(4))
 
 
-def test_topic_mixtures_are_distributions(spark, tables_tiny):
-    rows = TP.topic_model(spark, tables_tiny, k=3).select("topics").collect()
-    assert rows
-    for r in rows:
-        assert len(r.topics) == 3 and math.isclose(sum(r.topics), 1.0, rel_tol=1e-6)
-        assert all(p >= 0 for p in r.topics)
+def test_topics_predict_held_out_files_and_cover_every_word(spark):
+    counts = _made_up_files(spark, "abc", 90)
+    fit = TP.fit_topics(counts, 3)
+    assert fit.perplexity[-1] < 0.7 * fit.single_topic
+    mixtures = {r.file_id: r.p for r in fit.files.collect()}
+    assert set(mixtures) == set(range(90))
+    assert all(math.isclose(sum(p), 1, rel_tol=1e-9) and min(p) >= 0 for p in mixtures.values())
+    main = {(i % 3, max(range(3), key=p.__getitem__)) for i, p in mixtures.items()}
+    assert len(main) == 3
+    words = TP.ranked_words(fit.words).collect()
+    assert {r.word for r in words} == {r.word for r in counts.select("word").distinct().collect()}
+    for z in range(3):
+        ranked = sorted((r for r in words if r.topic == z), key=lambda r: (-r.prob, r.word.encode()))
+        assert [r.position for r in ranked] == list(range(1, len(ranked) + 1))
+        assert math.isclose(sum(r.prob for r in ranked), 1, abs_tol=1e-6)
+
+
+def test_topics_of_few_or_no_files(spark):
+    counts = _made_up_files(spark, "a", 2)
+    assert TP.fit_topics(counts, 3).files.count() == 2
+    assert TP.fit_topics(counts.filter("file_id = 0"), 3).files.count() == 1
+    none = TP.fit_topics(counts.filter("file_id > 5"), 3)
+    assert none.files.count() == TP.ranked_words(none.words).count() == 0
+
+
+def test_corpus_topics_halve_the_perplexity_of_word_frequencies(spark, tables_small):
+    counts = TP.file_word_counts(Corpus.from_tables(spark, tables_small)).toPandas()
+    topics = {r.file_id: r.topics for r in TP.topic_model(spark, tables_small).collect()}
+    words = {}
+    for r in TP.topic_words(spark, tables_small).collect():
+        words.setdefault(r.word, [0.0] * TP.TOPICS)[r.topic] = r.prob
+    total, frequency = counts.cnt.sum(), counts.groupby("word").cnt.sum()
+    fit = sum(c * math.log(sum(a * b for a, b in zip(topics[f], words[w]))) for f, w, c in counts.itertuples(index=False))
+    single = sum(c * math.log(c / total) for c in frequency)
+    assert math.exp((single - fit) / total) < 0.7
 
 
 def test_label_audit_lists_exactly_the_disagreements(spark, tables_small):
