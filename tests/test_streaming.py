@@ -124,3 +124,32 @@ def test_a_batch_reads_only_its_own_lines(spark, tables_tiny, scratch):
     assert lines.count() == corpus.rows(plan.filter("batch = 1").select("file_id")).count() > 0
     scan = lines._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch" in scan
+
+
+def _files_read(spark, totals, batch, batch_id, monkeypatch):
+    """Folders of earlier batches that folding a batch in reads."""
+    seen = []
+    read = StreamedTotals._read
+    monkeypatch.setattr(StreamedTotals, "_read", lambda self, s, paths, schema: read(self, s, seen.extend(p := list(paths)) or p, schema))
+    totals.apply_batch(batch, batch_id)
+    monkeypatch.undo()
+    own = f"batch-{batch_id:012d}"
+    return [p for p in seen if own not in p]
+
+
+def test_a_batch_reads_only_what_belongs_to_its_paths_and_words(spark, scratch, monkeypatch):
+    staged = lambda i: dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=i)
+    schema = "file_id long, path string, staged_at timestamp, line_no long, value string"
+    file = lambda i, path, *lines: spark.createDataFrame([(i, path, staged(i), n, v) for n, v in enumerate(lines, 1)], schema)
+    totals = StreamedTotals(os.path.join(scratch, "many"), "exact")
+    reads = [len(_files_read(spark, totals, file(i, f"/c/{i}", f"w{i} all", None), i, monkeypatch)) for i in range(7)]
+    assert max(reads) <= 3  # a bucket of paths and two of words, however many batches came before
+    # a new version of one path: its old counts come from the one batch that brought them
+    read = _files_read(spark, totals, file(50, "/c/2", "w2 new", "all"), 7, monkeypatch)
+    assert [p for p in read if p.startswith("file_counts")] == [p for p in read if "file_counts/batch-000000000002" in p] != []
+    # a restart reads the same state; late lines of the replaced version change nothing
+    again = StreamedTotals(os.path.join(scratch, "many"), "exact")
+    again.apply_batch(file(2, "/c/2", "w2 all", None, "late"), 8)
+    again.apply_batch(file(50, "/c/2", "w2 new", "all", "new"), 9)
+    wanted = {"all": 7, "new": 2} | {f"w{i}": 1 for i in range(7)}
+    assert {r.word: r.cnt for r in again.totals(spark).collect()} == wanted
