@@ -117,6 +117,21 @@ def test_card_numbers_beside_other_numbers(spark):
     assert found[9][0].startswith(f"{new} ") and "555-555-0100" not in found[9][0] and found[9][1] == 2
 
 
+def test_ordinary_numbers_stay(spark):
+    rng = random.Random(6)
+    row = lambda n, low, high, sign=" ": sign.join(str(rng.randrange(low, high)) for _ in range(n))
+    isbn = lambda: "978" + "".join(str(rng.randrange(10)) for _ in range(10))
+    texts = [row(12, 10, 100) for _ in range(300)] + [row(8, 1000, 9999) for _ in range(300)] + [row(9, 1000, 9999, "-") for _ in range(99)]
+    texts += [" ".join(map(str, range(y, y + 4))) for y in range(1900, 2100)] + [isbn() for _ in range(300)]
+    texts += [" ".join(f"{rng.randrange(100, 9999) / 100:.2f}" for _ in range(8)) for _ in range(300)]
+    texts += ["version 5.11.13.2", "v5.11.13.2", "1700000000000", row(5000, 0, 10**6)]
+    found = pii.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert [texts[r.doc_id] for r in found.where("n_replaced > 0").collect()] == []
+    cards = ["4111-1111-1111-1111", "3782 822463 10005", "378282246310005", "3056 930902 5904", "6011000990139424"]  # test numbers of issuers
+    found = pii.pseudonymise(spark.createDataFrame([(c,) for c in cards], "text string")).collect()
+    assert all(r.n_replaced == 1 and re.sub("[0-9]", "0", r.text) == re.sub("[0-9]", "0", c) != r.text for r, c in zip(found, cards, strict=True))
+
+
 def test_dates_and_phone_numbers_of_many_countries(spark):
     # dates and numbers made up for the test
     texts = ["31.12.1980", "12/31/1980", "1.2.1980", "29-02-1980", "30.02.1980", "+49 30 1234567", "+33 1 23 45 67 89", "+44 (20) 7946-0958"]
@@ -134,6 +149,33 @@ def test_pseudonyms_are_one_to_one(spark):
     assert pii.pseudonymise(addresses).select("text").distinct().count() == 3000
 
 
+def _plain_dialogue(turns, speaker):
+    """A dialogue from one side, written down turn by turn."""
+    text, mask = "", []
+    for who, said in turns:
+        text += "<|assistant|>\n" if who == speaker else "<|system|>\n" if who == "system" else f'<|user name="{who}"|>\n' if who else "<|user|>\n"
+        start, text = len(text), text + (said or "") + "<|end|>"
+        mask += [(start, len(text))] if who == speaker else []
+        text += "\n"
+    return text, mask
+
+
+def test_long_dialogues_are_rendered_whole_for_everyone(spark):
+    # dialogues made up for the test; one speaker comes in late
+    turns = [("system", "Be kind.")] + [(["Ann", "Bob"][i % 2], f"turn {i}") for i in range(25)] + [("Eve", "late"), (None, None)]
+    rows = [(1, i, who, said, "x") for i, (who, said) in enumerate(turns)] + [(2, None, "Ann", "ok", "x")] * 3 + [(2, None, "Bob", "ok", "x")] + [(3, 0, "system", "x", "x")]
+    table = spark.createDataFrame(rows * 1 + rows[:5], "conv_id long, turn long, role string, text string, part string").repartition(4)
+    found = {(r.conv_id, r.part, r.participant): (r.text, [(m.start, m.end) for m in r.mask]) for r in chat.perspectives(table, per_example=10).collect()}
+    parts = [turns[:10], turns[:1] + turns[10:20], turns[:1] + turns[20:]]
+    wanted = {(1, i, who): _plain_dialogue(part, who) for i, part in enumerate(parts) for who in ("Ann", "Bob", "Eve")}
+    wanted |= {(2, -1, who): _plain_dialogue([("Ann", "ok")] * 3 + [("Bob", "ok")], who) for who in ("Ann", "Bob")}
+    assert found == wanted
+    many = spark.createDataFrame([(1, None, "Ann", f"t{i}") for i in range(100)], "conv_id long, turn long, role string, text string")
+    split = chat.perspectives(many, per_example=10).collect()
+    assert len(split) > 5 and sum(r.n_turns for r in split) == 100 and all(r.part < 0 for r in split)
+    assert chat.perspectives(table.where("conv_id > 5")).count() == 0
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # a dialogue made up for the test
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi <|end|>"), (1, 2, "Bob", None), (1, 3, "Ann", "Bye"), (1, 3, "Ann", "Bye"), (2, 0, "system", "x")]

@@ -19,7 +19,8 @@ ROUNDS = 8
 
 # Runs are possessive and start at a boundary, so that no text makes the search go back.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
+# four numbers after these words are a version
+ADDRESS = r"(?<![0-9.A-Za-z])(?<!(?:[Vv]ersion|[Rr]elease) )[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"
@@ -30,12 +31,25 @@ ABROAD = r"(?<![0-9A-Za-z+])\+[1-9](?:[ ./()-]{0,3}[0-9]){7,14}(?![0-9])"
 OTHERS = "|".join([EMAIL, ADDRESS, DATE, DAY, SOCIAL, PHONE, ABROAD])
 #: The digits of a country code.
 COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
-# All numbers in a row that may hold a card number; which of them are one, the check digit tells.
-_NUMBER = r"[0-9]++(?:-[0-9]++)*+(?![0-9A-Za-z-])"
-CARDS = rf"(?<![0-9A-Za-z-])(?=[0-9](?:[ -]?[0-9]){{12}}){_NUMBER}(?: (?!{OTHERS}){_NUMBER})*+"
-FOUND = f"{OTHERS}|{CARDS}"
-#: How a card number starts that has other numbers beside it; rules out rows of years and the like.
-ISSUER = "^(?:1[0-9]{14}$|2[2-7]|[3-6]|8)"
+# Card numbers are written without a break or in the groups printed on cards, which start with
+# the digits of an issuer. Groups of four that go on in the same way are a row of numbers.
+_ISSUED = "(?:2[2-7]|3[5-9]|4[0-9]|5[0-8]|6[0-9]|8[12])[0-9]{2}"
+_GROUPS = [
+    group.format(sign=sign, issued=_ISSUED)
+    for sign in (" ", "-")
+    for group in (
+        "(?<![0-9]{{4}}{sign}){issued}(?:{sign}[0-9]{{4}}){{3}}(?!{sign}[0-9]{{4}}(?![0-9]))",
+        "3[47][0-9]{{2}}{sign}[0-9]{{6}}{sign}[0-9]{{5}}",
+        "3[0689][0-9]{{2}}{sign}[0-9]{{6}}{sign}[0-9]{{4}}",
+    )
+]
+CARD = f"(?<![0-9A-Za-z-])(?:[0-9]{{13,19}}|{'|'.join(_GROUPS)})(?![0-9A-Za-z-])"
+FOUND = f"{OTHERS}|{CARD}"
+#: The lengths that go with how a card number starts. Any number of 16 digits may be one.
+ISSUER = (
+    "^(?:4[0-9]{12}|3(?:0[0-5]|[689][0-9])[0-9]{11}|3[47][0-9]{13}|[0-9]{16}"
+    "|(?:5[0678]|6[0-9])[0-9]{15,16}|(?:4[0-9]|5[0678]|6[0-9])[0-9]{17})$"
+)
 
 #: Dates from 1900-01-01 on that are permuted among each other: 256 * 286 days.
 _DAYS = (256, 286)
@@ -96,56 +110,15 @@ def _refilled(form: Column, digits: Column) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
-    """A number with the same first digit and a check digit that fits."""
+    """A number with the same first digit and a check digit that fits; null if ``found`` is no
+    card number."""
 
     def changed(digits: Column) -> Column:
         inner = _permuted_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), "card", key)
         body = F.concat(F.left(digits, F.lit(1)), inner)
         return _with(body, lambda b: F.concat(b, F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string")), lambda d: F.call_function("luhn_check", F.concat(b, d)))[0]))
 
-    return _with(_digits(found), lambda d: _refilled(found, changed(d)))
-
-
-def _cards(found: Column, key: str) -> Column:
-    """Numbers in a row with the card numbers among them replaced, and how many were.
-
-    A card number is a run of whole groups of digits. Of runs that overlap, all
-    groups together count first, then runs of the usual 16 or 15 digits, then the longest.
-    """
-
-    def replaced(groups: Column) -> Column:
-        count = F.size(groups)
-        run = lambda first, n: F.array_join(F.slice(groups, first + 1, n), "")
-
-        def likeliest(first: Column) -> Column:
-            """How many groups from ``first`` on make a card number, and its rank."""
-
-            def checked(n: Column) -> Column:
-                return _with(_digits(run(first, n)), lambda d: F.when(
-                    F.length(d).between(13, 19) & F.call_function("luhn_check", d) & ((n == count) | d.rlike(ISSUER)), F.struct(F.when(n == count, 100).when(F.length(d).isin(15, 16), F.length(d) + 10).otherwise(F.length(d)).alias("rank"), n.alias("n"))
-                ))
-
-            none = F.struct(F.lit(0).alias("rank"), F.lit(0).alias("n"))
-            return F.coalesce(F.array_max(F.transform(F.sequence(F.lit(1), F.least(count - first, F.lit(19))), checked)), none)
-
-        def chosen(best: Column) -> Column:
-            def step(state: Column, first: Column) -> Column:
-                here = best[first]
-                better = F.exists(F.slice(best, first + 1, F.greatest(here["n"], F.lit(1))), lambda b: b["rank"] > here["rank"])
-                taken = (first >= state["next"]) & (here["n"] > 0) & ~better
-                card = F.struct(state["next"].alias("after"), first.alias("first"), here["n"].alias("n"))
-                return F.when(taken, F.struct((first + here["n"]).alias("next"), F.concat(state["cards"], F.array(card)).alias("cards"))).otherwise(state)
-
-            start = F.struct(F.lit(0).alias("next"), F.array().cast("array<struct<after:int,first:int,n:int>>").alias("cards"))
-            return F.aggregate(F.sequence(F.lit(0), count - 1), start, step)
-
-        def written(state: Column) -> Column:
-            parts = F.transform(state["cards"], lambda c: F.concat(run(c["after"], c["first"] - c["after"]), _card(run(c["first"], c["n"]), key)))
-            return F.struct(F.concat(F.array_join(parts, ""), run(state["next"], count - state["next"])).alias("text"), F.size(state["cards"]).alias("n"))
-
-        return _with(_with(F.transform(F.sequence(F.lit(0), count - 1), likeliest), chosen), written)
-
-    return _with(F.regexp_extract_all(found, F.lit("[0-9]+[ -]?"), F.lit(0)), replaced)
+    return _with(_digits(found), lambda d: F.when(d.rlike(ISSUER) & F.call_function("luhn_check", d), _refilled(found, changed(d))))
 
 
 def _abroad(found: Column, key: str) -> Column:
@@ -230,7 +203,7 @@ def _whole(pattern: str) -> str:
 
 
 def pseudonym(found: Column, key: str = KEY) -> Column:
-    """A find with pseudonyms (itself if it isn't valid), and how many values were replaced."""
+    """A find's pseudonym (itself if it isn't valid), and 1 if it was replaced."""
     other = (
         F.when(F.contains(found, F.lit("@")), _email(found, key))
         .when(found.rlike(_whole(ADDRESS)), _address(found, key))
@@ -239,9 +212,9 @@ def pseudonym(found: Column, key: str = KEY) -> Column:
         .when(found.rlike(_whole(SOCIAL)), _refilled(found, _permuted_digits(_digits(found), "social", key)))
         .when(found.rlike(_whole(PHONE)), _phone(found, key))
         .when(found.rlike(_whole(ABROAD)), _abroad(found, key))
+        .otherwise(_card(found, key))
     )
-    one = _with(F.coalesce(other, found), lambda o: F.struct(o.alias("text"), (o != found).cast("int").alias("n")))
-    return F.when(found.rlike(_whole(OTHERS)), one).otherwise(_cards(found, key))
+    return _with(F.coalesce(other, found), lambda o: F.struct(o.alias("text"), (o != found).cast("int").alias("n")))
 
 
 def pseudonymised(text: Column, key: str = KEY) -> Column:
