@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
+
 from wordtally.llm import decontamination, language_id, near_copies, packing, sharding
 from wordtally.llm.token_counts import tokenizer_path
 
@@ -68,6 +71,40 @@ def test_three_words_left_in_a_row_are_enough(spark):
     assert [r.score for r in found] == [19.5 / 30]
 
 
+@pytest.mark.parametrize("rare", [decontamination.RARE, 0.02])
+def test_copies_that_a_full_alignment_finds(spark, rare):
+    rng = random.Random(11)
+    common = [f"c{i}" for i in range(30)]  # few words that recur in all texts, as in real prose
+    prose = lambda n: [rng.choice(common) if rng.random() < 0.6 else f"w{rng.randrange(3000)}" for _ in range(n)]
+
+    def changed(words):
+        share, out = rng.choice([0, 0.05, 0.1, 0.2]), []
+        for word in words:
+            kind = rng.random() / share if share else 9
+            out += [word] if kind > 1 else [f"e{rng.randrange(999)}"] if kind > 0.5 else [word, "added"] if kind > 0.25 else []
+        return out
+
+    items = [prose(rng.choice([3, 5, 8, 14, 30, 60])) for _ in range(40)]
+    docs = [prose(40) + changed(items[i % 40]) + prose(40) for i in range(160)] + [prose(100) for _ in range(60)]
+    number = {}
+    coded = lambda words: np.array([number.setdefault(w, len(number)) for w in words])
+    coded_items, wanted = [coded(item) for item in items], set()
+    for d, doc in enumerate(map(coded, docs)):
+        wanted |= {(d, i) for i, item in enumerate(coded_items) if decontamination.align(item, doc)[0] >= decontamination.least_score(len(item))}
+    frame = lambda texts, key: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], f"{key} long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_copies(frame(docs, "doc_id"), frame(items, "item_id"), rare).collect()}
+    assert found <= wanted and len(found) >= 0.97 * len(wanted) > 100
+
+
+def test_no_documents_or_items_give_no_copies(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, item string, seed int")
+    some = spark.createDataFrame([(1, "a b c d e f g h", 5, 6)], "item_id long, text string, size int, n int")
+    docs = some.select(some.item_id.alias("doc_id"), "text", some["size"].alias("item"), some.n.alias("seed"))
+    assert decontamination.find_copies(none, some).count() == 0
+    assert decontamination.find_copies(docs, some.limit(0)).count() == 0
+    assert [(r.doc_id, r.item_id, r.score) for r in decontamination.find_copies(docs, some).collect()] == [(1, 1, 1.0)]
+
+
 def test_sequences_are_full_and_gapless(spark):
     rng = random.Random(3)
     docs = [(i, " ".join("a" for _ in range(rng.randrange(90)))) for i in range(200)] + [(900, None), (900, None), (901, "a " * 130)]
