@@ -76,6 +76,14 @@ SELECT run_id, coalesce(files, 0) AS files, CAST(coalesce(lines, 0) AS BIGINT) A
 FROM (SELECT run_id, started_at, ended_at, coalesce(files, 0) AS files, coalesce(lines, 0) AS lines
       FROM count_runs LEFT JOIN sums USING (run_id))"""
 
+RESULT_CLEANUP_SQL = "WITH " + STORED_SQL + """
+, reasons AS (
+  SELECT sl.*, CASE WHEN r.run_id IS NULL THEN 'orphan' WHEN r.status IN ('failed', 'killed') THEN 'stopped'
+    WHEN r.status = 'succeeded' AND r.run_id NOT IN (SELECT run_id FROM live) THEN 'superseded' END AS reason
+  FROM sl LEFT JOIN count_runs r USING (run_id))
+SELECT run_id, reason, count(*) AS lines, CAST(sum(strlen(value) + 1) AS BIGINT) AS bytes
+FROM reasons WHERE reason IS NOT NULL GROUP BY ALL"""
+
 STORED_RESULT_AUDIT_SQL = "WITH " + STORED_SQL + ", " + RUN_INPUTS_CTE.format(runs="live") + r"""
 , rr AS (SELECT DISTINCT t.file_id, t.line_no, t.value FROM text_lines t SEMI JOIN (SELECT DISTINCT file_id FROM ri) USING (file_id)),
 rl AS (SELECT file_id, CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS v
