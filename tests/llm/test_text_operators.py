@@ -78,6 +78,38 @@ def test_every_copy_of_an_encoded_secret_is_listed():
     assert second == (first[0], *(at + len(secret) + 2 for at in first[1:]))
 
 
+def test_secrets_in_text_of_two_bytes_a_character():
+    secret = "run password=abcdefghijklmnop"  # made up for the test, as shells take encoded commands
+    for encoding in ("utf-16-le", "utf-16-be", "utf-16"):
+        inner = base64.b64encode(secret.encode(encoding)).decode()
+        ((kind, start, end),) = secrets.all_secrets(f"powershell -e {inner} end")[1]
+        assert kind == "assign" and 14 < start < 32 and len(inner) + 10 <= end <= len(inner) + 14
+        twice = base64.b64encode(inner.encode(encoding)).decode()
+        assert [s[0] for s in secrets.all_secrets(twice)[1]] == ["assign"]
+
+
+def test_open_secrets_match_the_patterns_as_written(spark):
+    import hashlib
+    import random
+    import re
+
+    patterns = {  # each pattern, and the least length of the group that counts
+        "assign": (r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        "access": (r"AKIA[A-Z0-9]+", 0, 18),
+        "hex": (r"[0-9a-f]+", 0, 16),
+    }
+    parts = ["password", "Token", "api_key", "APIKEY", "secret", "=", ": ", "'", '"', " ", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "f00", "Zz-_.", "é", "\n", "ſecret"]
+    rng = random.Random(1)  # made-up credentials
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(4000)] + ["", None]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        spans = [(m.start(), i, m.end(), kind) for i, (kind, (p, group, least)) in enumerate(patterns.items()) for m in re.finditer(p, texts[row.doc_id] or "") if len(m[group]) >= least]
+        listed = [f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans)]
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[3] == kind for s in spans) for kind in patterns]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest() and set(listed) <= set(row.spans.split(","))
+
+
 def test_secrets_in_layers_that_are_not_clean_text():
     secret = b"password=abcdefghijklmnop"  # made up for the test, as is the noise around it
     noise = bytes(random.Random(1).randbytes(300))

@@ -1,8 +1,8 @@
 """Secrets in texts, also those wrapped in layers of encoding.
 
 Each layer is scanned, then unwrapped: URL, Unicode and character escapes are decoded in
-place; base64 runs, at each of the four places where a group may begin, and compressed data
-become layers of their own. Decoded bytes stand as one character each, as secrets are ASCII,
+place; base64 runs, at each of the four places where a group may begin, text of two bytes a
+character (UTF-16) and compressed data become layers of their own. Decoded bytes stand as one character each, as secrets are ASCII,
 so a layer needn't be valid text. A layer seen before at the same place is skipped, so the
 search ends even on data that unpacks to itself, and every copy of a secret is found. Every
 character of a layer knows the span of the text it came from.
@@ -39,6 +39,8 @@ _HEX = re.compile("[0-9a-f]{16,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 _BASE64 = re.compile("[A-Za-z0-9+/_-]{20,}={0,2}")
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+#: ASCII with a zero byte after (or, from the second byte on, before) each character; no secret is shorter.
+_WIDE = re.compile(r"(?:[\t-~]\x00){15,}[\t-~]?")
 _PACKED = re.compile(rb"(?P<zlib>\x1f\x8b\x08|x[\x01\x5e\x9c\xda])|(?P<bz2>BZh[1-9]1AY&SY)|(?P<lzma>\xfd7zXZ\x00)")
 _OPENERS = {"zlib": lambda: zlib.decompressobj(47), "bz2": bz2.BZ2Decompressor, "lzma": lzma.LZMADecompressor}
 
@@ -132,6 +134,9 @@ def _inside(layer: str, begin: np.ndarray | None, end: np.ndarray | None, until:
         first, last = origin(*m.span())
         yield from _decoded("".join(m[0].split()), first[kept], last[kept])
     if begin is not None:
+        for m in _WIDE.finditer(layer) if "\0" in layer else ():
+            first, last = origin(*m.span())
+            yield m[0][::2], first[::2], last[::2], until
         data, at = layer.encode("latin-1", "replace"), 0
         while m := _PACKED.search(data, at):
             contents = _unpacked(data, m.start())
