@@ -40,9 +40,11 @@ DECIMALS, SLACK = 6, 1e-5
 def _matched_words(documents: DataFrame, asked: DataFrame) -> tuple[DataFrame, int]:
     """What each requested word gives a document that has it (doc_id, word, gain), and the number of documents."""
     texts = documents.filter(F.col("text").isNotNull())
-    size = F.size(F.filter(T.fold_pieces("text"), T.is_non_blank)).cast("bigint")
+    # nearly every token starts with a printable ASCII character, which is seen sooner than by pattern
+    size = F.size(F.filter(T.fold_pieces("text"), lambda t: ((t >= "!") & (t < "\x7f")) | T.is_non_blank(t))).cast("bigint")
     n_docs, mean = texts.agg(F.count(F.lit(1)), F.avg(size)).first()
-    found = K.folded_words(texts.withColumn("size", size), value="text", keep=["doc_id", "size"])
+    # the size is taken before the text is split into rows, or it would be counted again for each
+    found = texts.withColumn("size", size).select("doc_id", "size", F.explode(T.fold_pieces("text")).alias("word")).withColumn("word", T.fold_case("word"))
     found = C.count_words(found.join(asked.select("word").distinct(), "word", "left_semi"), ["doc_id", "size", "word"])
     length = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("size") / F.lit(mean or 1.0)
     return found.select("doc_id", "word", ((REPEATS + 1) * F.col("cnt") / (F.col("cnt") + REPEATS * length)).alias("gain")), n_docs
@@ -84,7 +86,9 @@ def search(documents: DataFrame, requests: DataFrame, k: int = TOP) -> DataFrame
     needed = F.coalesce("reach", F.lit(0.0))
     terms = materialize(terms.join(reach, "item_id", "left").withColumn("joined", F.col("left") >= needed), "request-words")
     rest = terms.groupBy("item_id").agg((F.first(needed) - F.coalesce(F.sum(F.when(~F.col("joined"), F.col("most"))), F.lit(0.0))).alias("least"))
-    partly = terms.filter("joined").join(matched, "word").groupBy("item_id", "doc_id").agg(F.sum(F.col("weight") * F.col("gain")).alias("part"))
+    # with a document's words in one place, its parts of scores are summed there and only those that reach far enough move on
+    partly = matched.repartition("doc_id").join(terms.filter("joined").select("item_id", "word", "weight"), "word")
+    partly = partly.groupBy("item_id", "doc_id").agg(F.sum(F.col("weight") * F.col("gain")).alias("part"))
     able = partly.join(rest, "item_id").filter(F.col("part") >= F.col("least")).select("item_id", "doc_id")
     found = C.top_k_per_group(_scored(able, terms, matched), ["item_id"], [F.col("score").desc(), F.col("doc_id")], k, "position")
     return found.select("item_id", "position", "doc_id", "score")
