@@ -1,22 +1,15 @@
 """Ranked search: the best documents for each of many requests, answered together.
 
 A document scores for every word it shares with a request: more for rare words and for words
-it repeats, less the longer it is (BM25). Requests in plain language hold words that most
-documents have too, and joining on those would pair nearly every document with every request.
-Such words add little, so they are left until last:
-
-1. the documents with a request's most telling words are scored in full; the last of the best
-   gives a score that any other result has to reach;
-2. words that together can't reach it needn't be joined on: a document that has only those is
-   no result. The others are joined, and documents that can't reach the score are dropped;
-3. the few that remain are scored in full.
-
+it repeats, less the longer it is (BM25). The documents with a request's most telling words are
+scored first; the last of the best gives a score that any other result has to reach. All scores
+are then summed where a document's words lie, and only those that reach it are sorted and moved.
 No step guesses, so the results are those of scoring every document for every request.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions import text as T
@@ -50,10 +43,14 @@ def _matched_words(documents: DataFrame, asked: DataFrame) -> tuple[DataFrame, i
     return found.select("doc_id", "word", ((REPEATS + 1) * F.col("cnt") / (F.col("cnt") + REPEATS * length)).alias("gain")), n_docs
 
 
+def _score() -> Column:
+    return F.round(F.sum(F.col("weight") * F.col("gain")), DECIMALS).alias("score")
+
+
 def _scored(pairs: DataFrame, terms: DataFrame, matched: DataFrame) -> DataFrame:
     """The full score of (item_id, doc_id) pairs."""
     shared = pairs.join(terms.select("item_id", "word", "weight"), "item_id").join(matched, ["doc_id", "word"])
-    return shared.groupBy("item_id", "doc_id").agg(F.round(F.sum(F.col("weight") * F.col("gain")), DECIMALS).alias("score"))
+    return shared.groupBy("item_id", "doc_id").agg(_score())
 
 
 def search(documents: DataFrame, requests: DataFrame, k: int = TOP) -> DataFrame:
@@ -70,27 +67,17 @@ def search(documents: DataFrame, requests: DataFrame, k: int = TOP) -> DataFrame
     words = matched.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max("gain").alias("most"))
     weight = F.log1p((n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
     terms = asked.join(words, "word").select("item_id", "word", "n", weight.alias("weight"), (weight * F.col("most")).alias("most"))
-    telling = Window.partitionBy("item_id").orderBy(F.col("most").desc(), "word")
-    terms = terms.select(
-        "*",
-        # documents listed under more telling words, and what this word and all less telling ones can give
-        F.coalesce(F.sum("n").over(telling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-        F.sum("most").over(telling.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("left"),
-    )
-    terms = materialize(terms, "request-words")
+    # documents listed under the more telling words of the request
+    telling = Window.partitionBy("item_id").orderBy(F.col("most").desc(), "word").rowsBetween(Window.unboundedPreceding, -1)
+    terms = materialize(terms.withColumn("before", F.coalesce(F.sum("n").over(telling), F.lit(0))), "request-words")
 
     first = terms.filter(F.col("before") < FIRST * k).join(matched, "word").select("item_id", "doc_id").distinct()
     best = C.top_k_per_group(_scored(first, terms, matched), ["item_id"], [F.col("score").desc(), F.col("doc_id")], k, "position")
     reach = best.filter(F.col("position") == k).select("item_id", (F.col("score") - SLACK).alias("reach"))
 
-    needed = F.coalesce("reach", F.lit(0.0))
-    terms = materialize(terms.join(reach, "item_id", "left").withColumn("joined", F.col("left") >= needed), "request-words")
-    rest = terms.groupBy("item_id").agg((F.first(needed) - F.coalesce(F.sum(F.when(~F.col("joined"), F.col("most"))), F.lit(0.0))).alias("least"))
-    # with a document's words in one place, its parts of scores are summed there and only those that reach far enough move on
-    partly = matched.repartition("doc_id").join(terms.filter("joined").select("item_id", "word", "weight"), "word")
-    partly = partly.groupBy("item_id", "doc_id").agg(F.sum(F.col("weight") * F.col("gain")).alias("part"))
-    able = partly.join(rest, "item_id").filter(F.col("part") >= F.col("least")).select("item_id", "doc_id")
-    found = C.top_k_per_group(_scored(able, terms, matched), ["item_id"], [F.col("score").desc(), F.col("doc_id")], k, "position")
+    scores = matched.repartition("doc_id").join(terms.select("item_id", "word", "weight"), "word").groupBy("item_id", "doc_id").agg(_score())
+    able = scores.join(reach, "item_id", "left").filter(F.col("score") >= F.coalesce("reach", F.lit(0.0)))
+    found = C.top_k_per_group(able, ["item_id"], [F.col("score").desc(), F.col("doc_id")], k, "position")
     return found.select("item_id", "position", "doc_id", "score")
 
 
