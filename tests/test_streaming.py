@@ -116,6 +116,14 @@ def test_a_half_written_marker_does_not_block_a_restart(spark, scratch):
     assert read_markers(spark, path) == ["1 a"]
 
 
+def test_large_corpora_get_larger_batches_not_more(spark, scratch):
+    n = 16 * 256 + 900
+    files = spark.range(n).selectExpr("id AS file_id", "concat('/c/', id) AS path", "'en' AS lang", "timestamp_seconds(id) AS written_at", "timestamp_seconds(id) AS staged_at", "1L AS n_bytes")
+    lines = spark.range(n).selectExpr("id AS file_id", "1L AS line_no", "'a b' AS value")
+    plan = ResumableCount(Corpus(files, lines), os.path.join(scratch, "job")).plan()
+    assert plan.count() == n and plan.select("batch").distinct().count() == 16
+
+
 def test_a_batch_reads_only_its_own_lines(spark, tables_tiny, scratch):
     corpus = Corpus.from_tables(spark, tables_tiny)
     job = ResumableCount(corpus, os.path.join(scratch, "job"), files_per_batch=7)

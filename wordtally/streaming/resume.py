@@ -31,7 +31,9 @@ from wordtally.operators import tokenize as K
 from wordtally.sources.corpus import Corpus
 from wordtally.workspace import new_folder, read_markers, write_marker
 
-FILES_PER_BATCH = 256
+#: Files of a batch at least, and batches at most. Committing a batch takes a fixed time, so larger
+#: corpora get larger batches; a stop costs the work of one batch.
+FILES_PER_BATCH, BATCHES = 256, 16
 _LINES = "file_id bigint, line_no bigint, value string"
 
 
@@ -43,9 +45,12 @@ class ResumeState:
 
 
 class ResumableCount:
-    """Exact word count of a corpus, committed batch by batch into ``work``."""
+    """Exact word count of a corpus, committed batch by batch into ``work``.
 
-    def __init__(self, corpus: Corpus, work: str, files_per_batch: int = FILES_PER_BATCH):
+    Without ``files_per_batch``, the size of batches follows the number of files.
+    """
+
+    def __init__(self, corpus: Corpus, work: str, files_per_batch: int | None = None):
         self.corpus = corpus
         self.work = work.rstrip("/")
         self.files_per_batch = files_per_batch
@@ -61,9 +66,8 @@ class ResumableCount:
                 [F.col("staged_at").asc(), F.col("file_id").asc()],
                 "pos",
             )
-            batches = ordered.select(
-                "file_id", F.floor((F.col("pos") - 1) / F.lit(self.files_per_batch)).cast("int").alias("batch")
-            )
+            size = self.files_per_batch or max(FILES_PER_BATCH, -(-ordered.count() // BATCHES))
+            batches = ordered.select("file_id", F.floor((F.col("pos") - 1) / F.lit(size)).cast("int").alias("batch"))
             batches.write.parquet(f"{self.work}/plan-{attempt}")
             planned = self.spark.read.parquet(f"{self.work}/plan-{attempt}")
             lines = self.corpus.rows(planned, ("batch",)).hint("rebalance", "batch")
