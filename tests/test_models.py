@@ -35,6 +35,13 @@ def test_words_in_the_same_contexts_get_the_same_vector(spark):
     assert sum(x * y for x, y in zip(vectors["cat"], vectors["the"])) < 0.99
 
 
+def test_neighbours_are_written_once_for_both_orders(spark):
+    df = spark.createDataFrame([("a b a a",), ("b a",)], "line string")
+    counts = E.neighbour_counts(E.line_words(df))
+    assert sorted(tuple(r) for r in counts.collect()) == [("a", "a", 4), ("a", "b", 4), ("b", "a", 4)]
+    assert "Aggregate" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _made_up_files(spark, themes, n):
     """Files of words drawn from a few themes, and words that all share."""
     rng = random.Random(9)

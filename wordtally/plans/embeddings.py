@@ -55,12 +55,14 @@ def forward_pairs(sentences: DataFrame, window: int = WINDOW) -> DataFrame:
 def neighbour_counts(sentences: DataFrame, window: int = WINDOW) -> DataFrame:
     """a, b, c: how often b stands within ``window`` places of a, either side.
 
-    Pairs are counted in one direction and the mirrored counts added after aggregation,
-    which halves the rows exploded and shuffled.
+    Both orders of two words are counted as one pair and written once; the mirrored rows are
+    made when the counts are read.
     """
-    forward = C.count_words(forward_pairs(sentences, window), ["a", "b"], "c")
-    mirrored = forward.select(F.col("b").alias("a"), F.col("a").alias("b"), "c")
-    return C.sum_by_key(forward.unionByName(mirrored), ["a", "b"], "c")
+    either = forward_pairs(sentences, window).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    counts = materialize(C.count_words(either, ["a", "b"], "c"), "pair-counts")
+    both = F.array(F.struct("a", "b", "c"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "c"))
+    itself = F.array(F.struct("a", "b", (2 * F.col("c")).alias("c")))
+    return counts.select(F.inline(F.when(F.col("a") == F.col("b"), itself).otherwise(both)))
 
 
 def signature(word: str = "b", dimensions: int = DIMENSIONS, nonzeros: int = NONZEROS) -> F.Column:
@@ -83,14 +85,15 @@ def embed(sentences: DataFrame, min_count: int = MIN_COUNT, dimensions: int = DI
     times (a zero vector when no neighbour has positive PMI)."""
     counts = C.count_words(sentences.select(F.explode("words").alias("word")))
     frequent = counts.filter(F.col("cnt") >= min_count)
-    all_pairs = materialize(neighbour_counts(sentences), "pair-counts")
-    pair_counts = all_pairs.join(frequent.select(F.col("word").alias("a")), "a", "left_semi")
+    all_pairs = neighbour_counts(sentences)
     # Both directions of every pair are counted, so row and column marginals coincide.
-    marginal = all_pairs.groupBy("a").agg(F.sum("c").alias("m"))
+    marginal = materialize(all_pairs.groupBy("a").agg(F.sum("c").alias("m")), "word-sums")
     total = marginal.agg(F.sum("m")).first()[0] or 0
+    wanted = marginal.join(frequent.select(F.col("word").alias("a")), "a", "left_semi").withColumnRenamed("m", "ma")
+    # joined by a last, so that all of a word's pairs lie together and its vector is summed there
     weights = (
-        pair_counts.join(marginal.withColumnRenamed("m", "ma"), "a")
-        .join(marginal.select(F.col("a").alias("b"), F.col("m").alias("mb")), "b")
+        all_pairs.join(marginal.select(F.col("a").alias("b"), F.col("m").alias("mb")), "b")
+        .join(wanted, "a")
         .select("a", "b", F.log(F.col("c") * F.lit(float(total)) / (F.col("ma") * F.col("mb"))).alias("pmi"))
         .filter(F.col("pmi") > 0)
     )
