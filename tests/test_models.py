@@ -7,6 +7,9 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from wordtally.plans import embeddings as E
 from wordtally.plans import language as L
 from wordtally.plans import topics as TP
@@ -85,6 +88,28 @@ def test_topics_predict_held_out_files_and_cover_every_word(spark):
         assert math.isclose(sum(r.prob for r in ranked), 1, abs_tol=1e-6)
 
 
+def test_topics_learn_from_words_beyond_the_common_ones(spark, monkeypatch):
+    # Only the words that all files share are common, so the themes are in the rarer ones alone.
+    monkeypatch.setattr(TP, "COMMON", 45)
+    counts = _made_up_files(spark, "abc", 90)
+    fit = TP.fit_topics(counts, 3)
+    assert fit.perplexity[-1] < 0.8 * fit.single_topic
+    assert len({(i % 3, max(range(3), key=p.__getitem__)) for i, p in ((r.file_id, r.p) for r in fit.files.collect())}) == 3
+    words = {r.word: r.p for r in fit.words.collect()}
+    assert set(words) == {r.word for r in counts.select("word").distinct().collect()}
+    assert all(math.isclose(sum(p[z] for p in words.values()), 1, abs_tol=1e-9) for z in range(3))
+
+
+def test_a_topic_pass_moves_no_counts_of_files(spark):
+    counts = _made_up_files(spark, "ab", 60).withColumn("held", F.lit(False))
+    common = spark.createDataFrame([(f"all{i}", i) for i in range(20)], "word string, place int")
+    bags = TP._bags(counts, common, 2)
+    topics = np.full((20, 2), 0.05)
+    split, n, _ = TP._learn(bags, topics, True)
+    assert n == split.sum() == 60 * 40
+    assert bags.count() == 60 and np.allclose(split[:, 0], split[:, 1])
+
+
 def test_topics_of_few_or_no_files(spark):
     counts = _made_up_files(spark, "a", 2)
     assert TP.fit_topics(counts, 3).files.count() == 2
