@@ -50,3 +50,16 @@ def test_next_words_of_any_context_add_up_to_one(spark, scratch):
     for u, v, _ in asked:
         assert sum(prob[u, v, w] for w in known) == pytest.approx(1) and prob[u, v, "unheard"] == 0
     assert prob["the", "cat", "sat"] > prob["the", "cat", "down"] > 0
+
+
+def test_frequent_words_take_little_room_in_the_model(spark, scratch, monkeypatch):
+    monkeypatch.setattr(next_words, "CODED", 2)
+    # made-up words, some of which look like codes or are longer than any
+    lines = [["1", "everywhere", "everywhere", "2", "everywhere"], ["everywhere", "1", "1", "𝒳é", "1"]]
+    next_words.learn(spark.createDataFrame([(line,) for line in lines], "w array<string>"), f"{scratch}/model")
+    kept = {w for r in spark.read.parquet(f"{scratch}/model/triples").collect() for w in r[:3]}
+    assert kept == {"1", "2", " 2", " 𝒳é"}
+    seen = next_words.seen_runs(spark, f"{scratch}/model")
+    assert {tuple(r)[:3] for r in seen.collect()} == {tuple(line[i : i + 3]) for line in lines for i in range(3)}
+    again = {tuple(r) for r in next_words.score(seen.select("first", "second", "third"), f"{scratch}/model").collect()}
+    assert again == {tuple(r) for r in seen.collect()}
