@@ -46,6 +46,17 @@ def test_common_words_and_ties_lose_no_result(spark, k):
     assert sorted(map(tuple, found.collect())) == list(_plain(texts, requests, k))
 
 
+def test_tasks_hold_no_more_scores_when_documents_grow(spark, monkeypatch):
+    monkeypatch.setattr(search, "PAIRS", 100)
+    texts = spark.range(1000).selectExpr("id AS doc_id", "concat('all w', id % 50) AS text")
+    requests = spark.createDataFrame([(i, f"all w{i}") for i in range(5)], "item_id long, text string")
+    assert search._parts(requests, 2000) - search._parts(requests, 1000) == 50
+    found = search.search(texts, requests, 3)
+    assert sorted((r.item_id, r.position, r.doc_id) for r in found.collect()) == [(i, p + 1, i + 50 * p) for i in range(5) for p in range(3)]
+    # scores meet what they have to reach where they are
+    assert "BroadcastHashJoin [item_id" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nothing_to_search(spark):
     none, one = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([(1, "a word")], "item_id long, text string")
     assert search.search(none, one).collect() == []

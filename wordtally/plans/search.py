@@ -26,6 +26,10 @@ TOP = 10
 REPEATS, LENGTH_SHARE = 1.2, 0.75
 #: Documents scored first for each result wanted; any number gives the same results.
 FIRST = 10
+#: A task adds up the scores of so many pairs of a document and a request at most, on average.
+PAIRS = 1 << 19
+#: A task counts so many words of documents at most, on average.
+WORDS = 1 << 20
 #: Scores are rounded to these decimals; sums that differ by less than the slack may be equal.
 DECIMALS, SLACK = 6, 1e-5
 
@@ -36,6 +40,8 @@ def _matched_words(documents: DataFrame, asked: DataFrame) -> tuple[DataFrame, i
     # nearly every token starts with a printable ASCII character, which is seen sooner than by pattern
     size = F.size(F.filter(T.fold_pieces("text"), lambda t: ((t >= "!") & (t < "\x7f")) | T.is_non_blank(t))).cast("bigint")
     n_docs, mean = texts.agg(F.count(F.lit(1)), F.avg(size)).first()
+    # dealt out before they are counted, so a task's counts don't grow with the share of a file that it reads
+    texts = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism + int(n_docs * (mean or 0)) // WORDS, "doc_id")
     # the size is taken before the text is split into rows, or it would be counted again for each
     found = texts.withColumn("size", size).select("doc_id", "size", F.explode(T.fold_pieces("text")).alias("word")).withColumn("word", T.fold_case("word"))
     found = C.count_words(found.join(asked.select("word").distinct(), "word", "left_semi"), ["doc_id", "size", "word"])
@@ -53,6 +59,12 @@ def _scored(pairs: DataFrame, terms: DataFrame, matched: DataFrame) -> DataFrame
     return shared.groupBy("item_id", "doc_id").agg(_score())
 
 
+def _parts(asked: DataFrame, n_docs: int) -> int:
+    """Into how many parts to deal documents, so that what a task holds doesn't grow with them."""
+    pairs = n_docs * asked.select("item_id").distinct().count()
+    return asked.sparkSession.sparkContext.defaultParallelism + pairs // PAIRS
+
+
 def search(documents: DataFrame, requests: DataFrame, k: int = TOP) -> DataFrame:
     """The ``k`` best documents (doc_id, text) for each request (item_id, text): item_id, position, doc_id, score.
 
@@ -73,9 +85,10 @@ def search(documents: DataFrame, requests: DataFrame, k: int = TOP) -> DataFrame
 
     first = terms.filter(F.col("before") < FIRST * k).join(matched, "word").select("item_id", "doc_id").distinct()
     best = C.top_k_per_group(_scored(first, terms, matched), ["item_id"], [F.col("score").desc(), F.col("doc_id")], k, "position")
-    reach = best.filter(F.col("position") == k).select("item_id", (F.col("score") - SLACK).alias("reach"))
+    # written first, so that its size is known and scores needn't be moved to meet it
+    reach = materialize(best.filter(F.col("position") == k).select("item_id", (F.col("score") - SLACK).alias("reach")), "reach")
 
-    scores = matched.repartition("doc_id").join(terms.select("item_id", "word", "weight"), "word").groupBy("item_id", "doc_id").agg(_score())
+    scores = matched.repartition(_parts(asked, n_docs), "doc_id").join(terms.select("item_id", "word", "weight"), "word").groupBy("item_id", "doc_id").agg(_score())
     able = scores.join(reach, "item_id", "left").filter(F.col("score") >= F.coalesce("reach", F.lit(0.0)))
     found = C.top_k_per_group(able, ["item_id"], [F.col("score").desc(), F.col("doc_id")], k, "position")
     return found.select("item_id", "position", "doc_id", "score")
