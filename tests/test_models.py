@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wordtally.plans import embeddings as E
@@ -63,6 +64,29 @@ def test_clusters_settle_on_the_themes_of_files(spark):
     assert len({(i % 2, c) for i, c in found.items()}) == 2
 
 
+@pytest.mark.parametrize("common", [10, 1 << 16])
+def test_clusters_weigh_all_words_but_keep_one_row_per_file(spark, monkeypatch, common):
+    monkeypatch.setattr(TP, "COMMON", common)
+    counts = _made_up_files(spark, "abc", 60)
+    vectors = TP.tfidf_vectors(counts)
+    assert vectors.bags.count() == 60 and len(vectors.idf) <= common
+    found = {r.file_id: r for r in TP.kmeans_files(vectors, TP.seed_files(counts, 9), 3).collect()}
+
+    table = counts.toPandas().pivot(index="file_id", columns="word", values="cnt").fillna(0)
+    rows = table.to_numpy() * (np.log(61 / ((table > 0).sum().to_numpy() + 1)) + 1)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    cluster = np.array([found[i].cluster for i in table.index])
+    sums = np.stack([rows[cluster == z].sum(axis=0) for z in range(3)])
+    near = rows @ (sums / np.linalg.norm(sums, axis=1, keepdims=True)).T
+    assert (near.argmax(axis=1) == cluster).all()
+    assert np.allclose(near.max(axis=1), [found[i].similarity for i in table.index], atol=1e-12)
+
+
+def test_clusters_of_no_files(spark):
+    none = _made_up_files(spark, "a", 2).filter("file_id > 5")
+    assert TP.kmeans_files(TP.tfidf_vectors(none), TP.seed_files(none, 4), 2).count() == 0
+
+
 def test_clusters_cover_every_file_once(spark, tables_tiny):
     rows = TP.file_clusters(spark, tables_tiny, k=4).collect()
     corpus = Corpus.from_tables(spark, tables_tiny)
