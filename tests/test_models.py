@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -134,6 +135,27 @@ def test_a_topic_pass_moves_no_counts_of_files(spark):
     assert bags.count() == 60 and np.allclose(split[:, 0], split[:, 1])
 
 
+def test_words_of_files_are_counted_in_the_shuffle_that_removes_copies(spark, monkeypatch):
+    monkeypatch.setattr(TP, "PIECE", 4)
+    monkeypatch.setattr(TP, "LONG_LINE", 20)
+    lines = [(1, i, f"All w{i % 3}") for i in range(10)] + [(2, 0, "all all"), (2, 1, None), (3, 0, "all " * 9), (3, 1, "all"), (4, 0, "old")]
+    files = [(i, f"in/{min(i, 3)}.txt", None, None, datetime(2024, 1, 5 - i), 1) for i in range(1, 5)]
+    files = spark.createDataFrame(files, "file_id long, path string, lang string, written_at timestamp, staged_at timestamp, n_bytes long")
+    corpus = Corpus(files, spark.createDataFrame(lines * 3, "file_id long, line_no long, value string"))
+    got = {(r.file_id, r.word): r.cnt for r in TP.file_word_counts(corpus).collect()}
+    assert got == {(1, "all"): 10, (1, "w0"): 4, (1, "w1"): 3, (1, "w2"): 3, (2, "all"): 2, (3, "all"): 10}
+    plan = TP._piece_word_counts(corpus)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "word#" not in shuffles[0]
+
+
+def test_a_topic_pass_runs_no_more_tasks_than_cores(spark):
+    files = spark.range(100).repartition(50)
+    once = TP._one_task_a_core(files)
+    assert once.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism < 50
+    assert once.count() == 100
+
+
 def test_topics_of_few_or_no_files(spark):
     counts = _made_up_files(spark, "a", 2)
     assert TP.fit_topics(counts, 3).files.count() == 2
